@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double
-from cohortlab.operators.ranking import ordered_prefix
+from cohortlab.operators.ranking import join_on_keys, ordered_prefix
 from cohortlab.session import broadcast_if_small, materialize
 
 DEFAULT_ACCURACY = 10_000
@@ -75,7 +75,7 @@ def _pick(
         hi = inf if full_band or p >= 1 - margin else F.col("_e")[2 * i + 1]
         bounds.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi")))
     edges = broadcast_if_small(stats.select(*keys, "_n", F.array(*bounds).alias("_b")), MAX_GROUP_TABLE)
-    rows = base.join(edges, on=keys, how="inner")
+    rows = join_on_keys(base, edges, keys)
     emitted = rows.select(
         *keys,
         "_n",

@@ -37,6 +37,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return cond
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as equal to null; keys appear once.
+
+    The right side's keys are renamed first, so tables derived from the
+    same source can be joined without ambiguous self-join references.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("join_on_keys needs at least one key")
+    rest = [c for c in right.columns if c not in keys]
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") for c in keys], *[F.col(c) for c in rest])
+    cond = F.lit(True)
+    for c in keys:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
+    return left.join(renamed, cond, how).select(*[F.col(c) for c in left.columns], *[F.col(c) for c in rest])
+
+
 def ordered_prefix(
     df: DataFrame,
     order: Sequence[str],
@@ -73,9 +90,7 @@ def ordered_prefix(
         ),
     ).drop("_tot")
     offsets = broadcast_if_small(materialize(offsets), 1_000_000)
-    joined = ranged.join(offsets, _null_safe_on(ranged, offsets, ["_pid", *by]), "inner").select(
-        ranged["*"], offsets["_off"]
-    )
+    joined = join_on_keys(ranged, offsets, ["_pid", *by])
     win = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.withColumn(
         out, (F.coalesce(F.sum(w).over(win), F.lit(0)) + F.col("_off")).cast(_sum_type(df, weight))
