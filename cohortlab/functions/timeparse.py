@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 DAY_FIRST_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)(?::([0-5]\d))?\s*$"
 ISO_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\s*$"
 
-EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _part(text: Column, pattern: str, idx: int) -> Column:
@@ -54,7 +55,7 @@ def parse_local_time(col: Column | str) -> Column:
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ``."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -67,7 +68,7 @@ def time_floor(ts: Column, minutes: int = 30) -> Column:
     width = minutes * 60 * 1_000_000
     micros = epoch_micros(ts)
     floored = micros - F.pmod(micros, F.lit(width))
-    return F.timestamp_add("MICROSECOND", floored, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", floored, _epoch())
 
 
 def shift_minutes(ts: Column, minutes: int) -> Column:
