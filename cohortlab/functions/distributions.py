@@ -225,7 +225,10 @@ def _poly(coefs: list[float], x: Column) -> Column:
 
 
 def normal_quantile(p: Column) -> Column:
-    """Standard normal quantile of p in (0, 1) as a native expression."""
+    """Standard normal quantile of p in (0, 1) as a native expression.
+
+    Pass a column reference: ``p`` appears several times in the result.
+    """
     q = p - F.lit(0.5)
     central_r = F.lit(0.180625) - q * q
     central = q * _poly(_A, central_r) / _poly(_B, central_r)
