@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,7 +29,11 @@ def _norm(v):
             return None
         return round(v, 6)
     if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
@@ -50,7 +55,7 @@ def assert_matches(spark_df, folder: str, sql: str, tol: float = 1e-6):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, (float, int)):
+            if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
                 assert math.isclose(a, b, rel_tol=tol, abs_tol=tol), (g, w)
             else:
                 assert a == b or (a is not None and b is not None and str(a) == str(b)), (g, w)
