@@ -15,40 +15,27 @@ from pyspark.sql import functions as F
 DAY_FIRST_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)(?::([0-5]\d))?\s*$"
 ISO_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\s*$"
 
+
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_local_time(col: Column | str) -> Column:
     """Parse a day-first or ISO local time text; anything else is null.
 
-    Text that names no real calendar time (31 February, hour 25) is null,
-    and null stays null.
+    A matching text is rewritten to canonical ``yyyy-M-d H:mm[:ss]`` form
+    by one regex replacement and cast to ``TIMESTAMP_NTZ``; the cast
+    rejects times that name no real calendar moment (31 February, hour
+    25). Null stays null.
     """
     text = F.col(col) if isinstance(col, str) else col
-    dmy = F.try_make_timestamp_ntz(
-        _part(text, DAY_FIRST_PATTERN, 3),
-        _part(text, DAY_FIRST_PATTERN, 2),
-        _part(text, DAY_FIRST_PATTERN, 1),
-        _part(text, DAY_FIRST_PATTERN, 4),
-        _part(text, DAY_FIRST_PATTERN, 5),
-        F.coalesce(_part(text, DAY_FIRST_PATTERN, 6), F.lit(0)),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_PATTERN, 1),
-        _part(text, ISO_PATTERN, 2),
-        _part(text, ISO_PATTERN, 3),
-        _part(text, ISO_PATTERN, 4),
-        _part(text, ISO_PATTERN, 5),
-        _part(text, ISO_PATTERN, 6),
-    )
+    canonical = F.regexp_replace(text, DAY_FIRST_PATTERN, "$3-$2-$1 $4:$5")
+    seconds = F.regexp_extract(text, DAY_FIRST_PATTERN, 6)
+    dmy = F.concat(canonical, F.when(seconds != "", F.concat(F.lit(":"), seconds)).otherwise(F.lit("")))
+    iso = F.regexp_replace(text, ISO_PATTERN, "$1-$2-$3 $4:$5:$6")
     return (
-        F.when(text.rlike(DAY_FIRST_PATTERN), dmy)
-        .when(text.rlike(ISO_PATTERN), iso)
+        F.when(text.rlike(DAY_FIRST_PATTERN), dmy.try_cast("timestamp_ntz"))
+        .when(text.rlike(ISO_PATTERN), iso.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.timeparse import shift_minutes, time_floor
-from cohortlab.session import broadcast_if_small, materialize
+from cohortlab.session import broadcast_if_small, reuse
 
 # Rows of a resolved bucket table that may be broadcast (3 keys per bucket;
 # a decade of half hours is about 525,000 keys).
@@ -63,7 +63,7 @@ def nearest_bucket_join(
     """
     resolved = resolve_nearest(buckets, key, minutes)
     if materialize_side:
-        resolved = broadcast_if_small(materialize(resolved), MAX_BROADCAST_KEYS)
+        resolved = broadcast_if_small(reuse(resolved), MAX_BROADCAST_KEYS)
     keyed = events.withColumn("_key", time_floor(F.col(ts_col), minutes))
     joined = keyed.join(resolved, on="_key", how="left")
     return joined.withColumn("match", F.coalesce(F.col("match"), F.lit("none"))).drop("_key")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.clean import as_double
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.operators.ranking import join_on_keys
-from cohortlab.session import broadcast_if_small, materialize
+from cohortlab.session import broadcast_if_small, reuse
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -55,7 +55,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], whis: float = 1.5) -
     )
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumn("_lo", F.col("q1") - F.lit(whis) * iqr).withColumn("_hi", F.col("q3") + F.lit(whis) * iqr)
-    small = broadcast_if_small(materialize(stats), 100_000)
+    small = broadcast_if_small(reuse(stats), 100_000)
     joined = join_on_keys(rows, small.select(*by, "_lo", "_hi"), by)
     tails = joined.groupBy(*by).agg(
         F.min(F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))).alias("_wl"),

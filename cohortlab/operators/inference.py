@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.clean import as_double
 from cohortlab.functions.distributions import chi2_sf_col, f_sf_col, mann_whitney_p_col
 from cohortlab.operators.ranking import join_on_keys, rank_table
-from cohortlab.session import materialize
+from cohortlab.session import reuse
 
 
 def mann_whitney(df: DataFrame, flag: str, value: str, by: Sequence[str] = (), min_n: int = 2) -> DataFrame:
@@ -45,7 +45,7 @@ def mann_whitney(df: DataFrame, flag: str, value: str, by: Sequence[str] = (), m
     sums = sums.withColumn("n0", F.col("_n") - F.col("n1")).where((F.col("n1") >= min_n) & (F.col("n0") >= min_n))
     n1 = F.col("n1").cast("double")
     sums = sums.withColumn("u", F.col("_r1") - n1 * (n1 + 1) / 2)
-    sums = materialize(sums)
+    sums = reuse(sums)
     tested = sums.withColumn("_p", mann_whitney_p_col(F.col("u"), F.col("n1"), F.col("n0"), F.col("_ties"), F.col("_max_t")))
     return tested.select(
         *by, "n1", "n0", "u",
@@ -78,7 +78,7 @@ def chi_square_2x2(df: DataFrame, flag: str, outcome: str, by: Sequence[str] = (
             chi2 = term if chi2 is None else chi2 + term
     eligible = (rows["0"] >= min_n) & (rows["1"] >= min_n) & (cols["0"] > 0) & (cols["1"] > 0)
     out = counts.where(eligible).withColumn("chi2", chi2).withColumn("dof", F.lit(1))
-    out = materialize(out)
+    out = reuse(out)
     return out.withColumn("p_value", chi2_sf_col(F.col("chi2"), F.col("dof")))
 
 
@@ -107,7 +107,7 @@ def anova_oneway(df: DataFrame, group: str, value: str, by: Sequence[str] = (),
     n = F.col("n").cast("double")
     k = F.col("k").cast("double")
     fstat = F.when(F.col("_ssw") > 0, (F.col("_ssb") / (k - 1)) / (F.col("_ssw") / (n - k)))
-    out = materialize(totals.withColumn("f_stat", fstat))
+    out = reuse(totals.withColumn("f_stat", fstat))
     return out.select(
         *by, "k", "n", "f_stat",
         f_sf_col(F.col("f_stat"), F.col("k") - 1, F.col("n") - F.col("k")).alias("p_value"),
@@ -125,7 +125,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
         F.col("_x").isNotNull() & F.col("_g").isNotNull()
     )
     sizes = x.groupBy(*by, "_g").agg(F.count(F.lit(1)).alias("_ni")).where(F.col("_ni") >= min_n)
-    sizes = materialize(sizes)
+    sizes = reuse(sizes)
     kept = join_on_keys(x, sizes.select(*by, "_g"), [*by, "_g"])
     per_value = kept.groupBy(*by, "_g", "_x").agg(F.count(F.lit(1)).alias("_c"))
     ranks = rank_table(kept, "_x", by).select(*by, "_x", "t", "midrank")
@@ -145,7 +145,7 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
     raw_h = F.lit(12.0) / (n * (n + 1)) * F.col("_srr") - F.lit(3.0) * (n + 1)
     denom = F.lit(1.0) - F.col("_ties") / (n * n * n - n)
     h = F.when(denom > 0, raw_h / denom)
-    out = materialize(joined.withColumn("h_stat", h))
+    out = reuse(joined.withColumn("h_stat", h))
     return out.select(*by, "k", "n", "h_stat", chi2_sf_col(F.col("h_stat"), F.col("k") - 1).alias("p_value"))
 
 

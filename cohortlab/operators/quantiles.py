@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double
 from cohortlab.operators.ranking import join_on_keys, ordered_prefix
-from cohortlab.session import broadcast_if_small, materialize
+from cohortlab.session import broadcast_if_small, materialize, reuse
 
 DEFAULT_ACCURACY = 10_000
 MAX_GROUP_TABLE = 1_000_000
+# Groups whose sketches and answers are small enough to hold on the driver.
+MAX_COLLECTED_GROUPS = 10_000
 
 
 def _band_edges(probs: Sequence[float], accuracy: int) -> list[float]:
@@ -52,20 +54,46 @@ def exact_quantiles(
     keys = user_by or ["_g"]
     if not user_by:
         base = base.withColumn("_g", F.lit(0))
-    stats = materialize(
-        base.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", _band_edges(probs, accuracy), accuracy).alias("_e"),
-        )
+    stats_df = base.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", _band_edges(probs, accuracy), accuracy).alias("_e"),
     )
-    result = materialize(_pick(base, stats, probs, keys, 3.0 / accuracy, full_band=False))
+    spark = df.sparkSession
+    rows = stats_df.limit(MAX_COLLECTED_GROUPS + 1).collect()
+    if len(rows) <= MAX_COLLECTED_GROUPS:
+        # Few groups: the sketches are small summaries; keep them on the driver.
+        stats = F.broadcast(spark.createDataFrame(rows, stats_df.schema)) if rows else spark.createDataFrame([], stats_df.schema)
+        max_n = max((r["_n"] for r in rows), default=0)
+        n_groups = len(rows)
+    else:
+        stats = reuse(stats_df)
+        n_groups, max_n = stats.agg(F.count(F.lit(1)), F.max("_n")).first()
+    # Distinct in-band values per (group, prob) are bounded by the sketch's
+    # rank error, so the band table's size is known before it is built.
+    band_hint = (n_groups or 0) * len(probs) * (int(6 * (max_n or 0) / accuracy) + 4)
+    margin = 3.0 / accuracy
+    result = _pick(base, stats, probs, keys, margin, False, band_hint)
+    out_cols = [*user_by, "prob", "n", "value"]
+    if n_groups * len(probs) <= MAX_COLLECTED_GROUPS:
+        picked = result.collect()
+        if not all(r["_ok"] for r in picked):
+            picked = _pick(base, stats, probs, keys, margin, True, None).collect()
+        schema = result.select(*out_cols).schema
+        return spark.createDataFrame([tuple(r[c] for c in out_cols) for r in picked], schema)
+    result = reuse(result)
     if result.where(~F.col("_ok")).limit(1).count() > 0:
-        result = materialize(_pick(base, stats, probs, keys, 3.0 / accuracy, full_band=True))
-    return result.select(*user_by, "prob", "n", "value")
+        result = reuse(_pick(base, stats, probs, keys, margin, True, None))
+    return result.select(*out_cols)
 
 
 def _pick(
-    base: DataFrame, stats: DataFrame, probs: list[float], keys: list[str], margin: float, full_band: bool
+    base: DataFrame,
+    stats: DataFrame,
+    probs: list[float],
+    keys: list[str],
+    margin: float,
+    full_band: bool,
+    band_hint: int | None,
 ) -> DataFrame:
     inf = F.lit(float("inf"))
     ninf = F.lit(float("-inf"))
@@ -74,7 +102,7 @@ def _pick(
         lo = ninf if full_band or p <= margin else F.col("_e")[2 * i]
         hi = inf if full_band or p >= 1 - margin else F.col("_e")[2 * i + 1]
         bounds.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi")))
-    edges = broadcast_if_small(stats.select(*keys, "_n", F.array(*bounds).alias("_b")), MAX_GROUP_TABLE)
+    edges = stats.select(*keys, "_n", F.array(*bounds).alias("_b"))
     rows = join_on_keys(base, edges, keys)
     emitted = rows.select(
         *keys,
@@ -95,7 +123,7 @@ def _pick(
         ).alias("e"),
     ).select(*keys, "_n", F.col("e.i").alias("_i"), F.col("e.inband").alias("_in"), F.col("e.bv").alias("_bv"))
     band = emitted.groupBy(*keys, "_n", "_i", "_in", "_bv").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = ordered_prefix(band, ["_in", "_bv"], "_c", [*keys, "_i"])
+    ranked = ordered_prefix(band, ["_in", "_bv"], "_c", [*keys, "_i"], size_hint=band_hint)
     prob_col = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
     h = prob_col * (F.col("_n") - 1)
     r0 = F.floor(h)
@@ -133,31 +161,30 @@ def unpivot_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()
 def tukey_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, count_capped: bool = True) -> DataFrame:
     """Per column: q1, q3, iqr, lower, upper and n_capped (strictly outside).
 
-    An absent or all-null column has no row.
+    An absent or all-null column has no row. The fences are a few numbers,
+    so the count outside them is one more scan with literal bounds.
     """
     cols = [c for c in cols if c in df.columns]
     long = unpivot_columns(df, cols)
-    q = exact_quantiles(long, "_v", [0.25, 0.75], by=["column_name"])
-    fences = (
-        q.groupBy("column_name")
-        .agg(
-            F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
-            F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"),
-        )
-        .withColumn("iqr", F.col("q3") - F.col("q1"))
-        .withColumn("lower", F.col("q1") - F.lit(k) * F.col("iqr"))
-        .withColumn("upper", F.col("q3") + F.lit(k) * F.col("iqr"))
-    )
-    fences = materialize(fences)
-    if not count_capped:
-        return fences
-    counts = long.join(F.broadcast(fences), on="column_name", how="inner").groupBy("column_name").agg(
-        F.count_if((F.col("_v") < F.col("lower")) | (F.col("_v") > F.col("upper"))).alias("n_capped")
-    )
-    return fences.join(counts, on="column_name", how="left").select(
-        "column_name", "q1", "q3", "iqr", "lower", "upper",
-        F.coalesce(F.col("n_capped"), F.lit(0).cast("bigint")).alias("n_capped"),
-    )
+    q = {(r["column_name"], r["prob"]): r["value"] for r in exact_quantiles(long, "_v", [0.25, 0.75], by=["column_name"]).collect()}
+    rows = []
+    for c in cols:
+        if (c, 0.25) not in q:
+            continue
+        q1, q3 = q[(c, 0.25)], q[(c, 0.75)]
+        iqr = q3 - q1
+        rows.append((c, q1, q3, iqr, q1 - k * iqr, q3 + k * iqr))
+    capped = {}
+    if count_capped and rows:
+        counts = df.agg(
+            *[
+                F.count_if((as_double(c) < F.lit(lo)) | (as_double(c) > F.lit(hi))).alias(c)
+                for c, _, _, _, lo, hi in rows
+            ]
+        ).first()
+        capped = {c: counts[c] for c, *_ in rows}
+    schema = "column_name string, q1 double, q3 double, iqr double, lower double, upper double, n_capped bigint"
+    return df.sparkSession.createDataFrame([(*r, capped.get(r[0], 0)) for r in rows], schema)
 
 
 def fences_by_column(fences: DataFrame) -> dict[str, tuple[float, float]]:

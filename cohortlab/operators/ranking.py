@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.session import broadcast_if_small, materialize
+from cohortlab.session import broadcast_if_small, materialize, reuse
 
 # Largest input ordered with one window per group.
 SINGLE_TASK_ROWS = 2_000_000
@@ -61,17 +61,23 @@ def ordered_prefix(
     by: Sequence[str] = (),
     out: str = "_before",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    size_hint: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the summed weight of earlier rows in ``order`` within ``by``.
 
     ``order`` must be unique within each group. ``weight`` defaults to 1,
-    which makes ``out`` the 0-based position.
+    which makes ``out`` the 0-based position. ``size_hint`` is a proven
+    upper bound on the row count; without it the input is persisted and
+    counted to choose between one window per group and the range path.
     """
     by = list(by)
     order = list(order)
-    df = materialize(df)
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    n = df.count()
+    if size_hint is not None and size_hint <= single_task_rows:
+        n = size_hint
+    else:
+        df = reuse(df)
+        n = df.count()
     if n <= single_task_rows:
         win = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.coalesce(F.sum(w).over(win), F.lit(0)).cast(_sum_type(df, weight)))
@@ -89,7 +95,7 @@ def ordered_prefix(
             F.lit(0),
         ),
     ).drop("_tot")
-    offsets = broadcast_if_small(materialize(offsets), 1_000_000)
+    offsets = broadcast_if_small(reuse(offsets), 1_000_000)
     joined = join_on_keys(ranged, offsets, ["_pid", *by])
     win = Window.partitionBy("_pid", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.withColumn(
@@ -130,9 +136,11 @@ def midranks(df: DataFrame, value: str, key: str = "row_id", by: Sequence[str] =
     return df.where(F.col(value).isNotNull()).join(ranks, on=[*by, value], how="inner")
 
 
-def positions(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position") -> DataFrame:
+def positions(
+    df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position", size_hint: int | None = None
+) -> DataFrame:
     """1-based position of each row in ``order`` (unique) within ``by``."""
-    return ordered_prefix(df, order, None, by, out="_before").withColumn(
+    return ordered_prefix(df, order, None, by, out="_before", size_hint=size_hint).withColumn(
         out, F.col("_before") + F.lit(1)
     ).drop("_before")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.clean import as_double, log1p_target
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.operators.ranking import positions, sample_key
-from cohortlab.session import materialize
+from cohortlab.session import reuse
 
 CANDIDATES = [
     "rat_present", "hours_after_sunset", "risk_bin", "reward_bin", "ctx_food",
@@ -95,7 +95,7 @@ class RegressionStudy:
         self.seed = seed
         seg = F.col(segment).cast("string") if segment else F.lit("overall")
         base = study.select("*", seg.alias("_seg")).where(F.col("_seg").isNotNull())
-        self.base = materialize(base)
+        self.base = reuse(base)
         self.models = self._choose_targets(min_rows)
         self.dummies = self._season_levels(segment is None)
         self._build_design()
@@ -140,7 +140,7 @@ class RegressionStudy:
             "row_id", "_seg", label.alias("label"),
             *[as_double(c).alias(c) for c in CANDIDATES], *dummy_cols,
         ).where(F.col("label").isNotNull() & seg.isin(*self.models.keys()) if self.models else F.lit(False))
-        self.raw_design = materialize(rows)
+        self.raw_design = reuse(rows)
         self._impute_and_prune()
         self._split()
 
@@ -176,10 +176,10 @@ class RegressionStudy:
 
     def _split(self) -> None:
         keyed = self.filled.select("row_id", "_seg", sample_key(self.seed).alias("_h"))
-        pos = positions(keyed, ["_h", "row_id"], by=["_seg"])
+        pos = positions(keyed, ["_h", "row_id"], by=["_seg"], size_hint=sum(m.n_rows for m in self.models.values()))
         limit = _seg_when(F.col("_seg"), {s: F.lit(m.n_test) for s, m in self.models.items()}, F.lit(0))
         split = pos.select("row_id", "_seg", (F.col("position") <= limit).alias("is_test"))
-        self.design = materialize(self.filled.join(split, on=["row_id", "_seg"], how="inner"))
+        self.design = reuse(self.filled.join(split, on=["row_id", "_seg"], how="inner"))
 
     # -- fit ----------------------------------------------------------------
     def fit(self) -> "RegressionStudy":

@@ -17,7 +17,7 @@ from cohortlab.functions.timeparse import parse_local_time, seconds_between, tim
 from cohortlab.operators.rollup import typed_watch
 from cohortlab.plans.sqltext import sql_num, sql_time
 from cohortlab.plans.summaries import exposed_landings
-from cohortlab.session import broadcast_if_small, materialize
+from cohortlab.session import broadcast_if_small, reuse
 from cohortlab.sources.readers import read_named
 
 MAX_CALENDAR_ROWS = 1_000_000
@@ -51,7 +51,7 @@ def night_of(events: DataFrame, ts: str, nights: DataFrame) -> DataFrame:
         F.struct("night_date", "sunset_dt", "sunrise_dt").alias("_prev"),
     )
     lookup = today.join(prev, on="_day", how="full_outer")
-    lookup = broadcast_if_small(materialize(lookup), MAX_CALENDAR_ROWS)
+    lookup = broadcast_if_small(reuse(lookup), MAX_CALENDAR_ROWS)
     keyed = events.withColumn("_day", F.to_date(F.col(ts)))
     j = keyed.join(lookup, on="_day", how="left")
     t = F.col(ts)

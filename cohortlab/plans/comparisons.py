@@ -14,7 +14,7 @@ from cohortlab.operators.inference import anova_oneway, chi_square_2x2, kruskal_
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.plans.study import load_capped
 from cohortlab.plans.summaries import exposed_landings
-from cohortlab.session import materialize
+from cohortlab.session import reuse
 
 CONTINUOUS = ["bat_landing_to_food", "efficiency"]
 BINARY = ["risk_bin", "reward_bin"]
@@ -102,12 +102,12 @@ def season_tests_frame(capped: DataFrame) -> DataFrame:
 
 def exposure_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Exposed vs unexposed landings on the capped study table."""
-    return exposure_tests_frame(materialize(load_capped(spark, folder)))
+    return exposure_tests_frame(reuse(load_capped(spark, folder)))
 
 
 def season_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Seasons compared on the capped study table."""
-    return season_tests_frame(materialize(load_capped(spark, folder)))
+    return season_tests_frame(reuse(load_capped(spark, folder)))
 
 
 def battery_frame(capped: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def battery_frame(capped: DataFrame) -> DataFrame:
 
 def hypothesis_battery(spark: SparkSession, folder: str) -> DataFrame:
     """All of the study's tests on the capped study table, one row per test."""
-    return battery_frame(materialize(load_capped(spark, folder)))
+    return battery_frame(reuse(load_capped(spark, folder)))
 
 
 def exposure_effect_within_season(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,9 +124,9 @@ def qq_frame(residuals: DataFrame, value: str = "residual", key: str = "row_id")
     points = pos.withColumn("_m", m).withColumn(
         "theoretical", F.when(F.lit(n) == 1, F.lit(0.0)).otherwise(normal_quantile(F.col("_m")))
     ).drop("_m")
-    from cohortlab.session import materialize
+    from cohortlab.session import reuse
 
-    points = materialize(points)
+    points = reuse(points)
     line = points.agg(F.regr_slope(value, "theoretical").alias("s"), F.regr_intercept(value, "theoretical").alias("i"))
     return points.select(
         key, "order_index", value, "theoretical",

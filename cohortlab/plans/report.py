@@ -15,7 +15,7 @@ from cohortlab.operators.regression import RegressionStudy
 from cohortlab.plans.comparisons import battery_frame
 from cohortlab.plans.models import top_coefficients_frame
 from cohortlab.plans.study import STUDY_COLUMNS, capped_study
-from cohortlab.session import materialize, work_dir
+from cohortlab.session import reuse, work_dir
 from cohortlab.sources.ingest import ingest_landings_to, ingest_rat_watch_to
 from cohortlab.sources.readers import read_named, table_path
 
@@ -68,7 +68,7 @@ def results_table(capped: DataFrame, fences: DataFrame, seed: int = 42) -> DataF
 def study_results_table(spark: SparkSession, folder: str) -> DataFrame:
     """The study's results table computed from the raw tables."""
     capped, fences = capped_study(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch"))
-    return results_table(materialize(capped), fences)
+    return results_table(reuse(capped), fences)
 
 
 def run_study(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

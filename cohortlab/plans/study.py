@@ -23,7 +23,7 @@ from cohortlab.functions.timeparse import parse_local_time
 from cohortlab.operators.asof import nearest_bucket_join
 from cohortlab.operators.quantiles import cap_columns, fences_by_column, tukey_fences
 from cohortlab.operators.rollup import watch_rollup
-from cohortlab.session import materialize
+from cohortlab.session import reuse
 from cohortlab.sources.readers import read_named
 
 CAPPED_MEASURES = ["bat_landing_to_food", "seconds_after_rat_arrival", "efficiency"]
@@ -110,12 +110,12 @@ def enrich(raw_landings: DataFrame, raw_watch: DataFrame, season_source: str = "
 def capped_study(raw_landings: DataFrame, raw_watch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(capped enriched landings, fences with counts outside them).
 
-    The enriched table is checkpointed once so the fence passes and the
+    The enriched table is persisted once so the fence passes and the
     capping projection do not recompute the join. Efficiency comes from the
     uncapped delay and is capped on its own. Fences use every row, so test
     rows of a later split influence them, as in the study's design.
     """
-    enriched = materialize(enrich(raw_landings, raw_watch))
+    enriched = reuse(enrich(raw_landings, raw_watch))
     fences = tukey_fences(enriched, CAPPED_MEASURES)
     capped = cap_columns(enriched, fences_by_column(fences), CAPPED_MEASURES)
     return capped, fences
@@ -135,7 +135,7 @@ def enrich_landings(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Tukey fences of delay, seconds after arrival and efficiency (enriched)."""
-    e = materialize(enrich(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch")))
+    e = reuse(enrich(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch")))
     return tukey_fences(e, CAPPED_MEASURES)
 
 

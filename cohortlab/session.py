@@ -47,6 +47,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, spilling to disk) for several downstream reads.
+
+    A lost executor's blocks are recomputed from lineage, so this is safe
+    for small and medium intermediate tables that feed more than one job.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after counting that it has at most ``max_rows``.
 

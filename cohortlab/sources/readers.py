@@ -29,6 +29,19 @@ def absent_columns(spark: SparkSession, path: str, expected: list[str]) -> list[
     return [c for c in expected if c not in present]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session's cores.
+
+    Large inputs arrive as many file splits and pass through untouched; a
+    small single-split file would otherwise run all per-row parsing in one
+    task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
@@ -40,7 +53,7 @@ def read_table(
     if missing:
         log.warning("%s lacks expected columns: %s", path, ", ".join(missing))
     present = T.StructType([f for f in schema.fields if f.name in file_columns])
-    df = spark.read.schema(present).format(fmt).load(path)
+    df = spread(spark.read.schema(present).format(fmt).load(path))
     return df.select(
         *[
             F.col(f.name) if f.name in file_columns else F.lit(None).cast(f.dataType).alias(f.name)
