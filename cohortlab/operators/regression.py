@@ -42,13 +42,13 @@ def target_value(column: str, log: bool) -> Column:
     return log1p_target(F.col(column)) if log else as_double(column)
 
 
-def test_share(n: int) -> float:
+def holdout_share(n: int) -> float:
     return 0.3 if n >= 10 else (0.2 if n >= 5 else 0.5)
 
 
-def test_size(n: int) -> int:
+def holdout_size(n: int) -> int:
     """Rows held out of n: ceil(share n), computed without float noise."""
-    share = test_share(n)
+    share = holdout_share(n)
     return -((-n * int(round(share * 10))) // 10)
 
 
@@ -110,7 +110,7 @@ class RegressionStudy:
             for name, col, log in TARGETS:
                 n = r[name]
                 if n >= min_rows:
-                    models[r["_seg"]] = SegmentModel(r["_seg"], name, log, n, test_size(n), list(CANDIDATES))
+                    models[r["_seg"]] = SegmentModel(r["_seg"], name, log, n, holdout_size(n), list(CANDIDATES))
                     break
         return models
 

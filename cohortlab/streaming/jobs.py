@@ -41,7 +41,7 @@ def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_directory(spark, path):
+    if any(ch in path for ch in "*?[{") or _is_directory(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
