@@ -340,3 +340,23 @@ lv AS (SELECT s AS level FROM (SELECT DISTINCT s FROM l WHERE s IS NOT NULL)
        WHERE s > (SELECT min(s) FROM l))
 SELECT row_id, level, CASE WHEN s = level THEN 1.0 ELSE 0.0 END AS is_level FROM l, lv
 """
+
+
+def _profile_sql(table: str, cols: list[str], doubles: set[str]) -> str:
+    parts = []
+    for c in cols:
+        miss = f"{c} IS NULL" + (f" OR isnan({c})" if c in doubles else "")
+        parts.append(
+            f"SELECT '{c}' AS column_name, true AS present, count(*) AS n_rows, "
+            f"count(*) FILTER (WHERE {miss}) AS n_null, count(*) FILTER (WHERE {miss}) / count(*) AS null_share FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_LANDINGS_SQL = _profile_sql(
+    "landings", LANDINGS_EXPECTED,
+    {"bat_landing_to_food", "seconds_after_rat_arrival", "risk", "reward", "hours_after_sunset"},
+)
+PROFILE_RAT_WATCH_SQL = _profile_sql(
+    "rat_watch", RAT_WATCH_EXPECTED, {"hours_after_sunset", "food_availability", "rat_minutes"}
+)

@@ -24,6 +24,7 @@ from cohortlab.operators.asof import nearest_bucket_join
 from cohortlab.operators.quantiles import cap_columns, fences_by_column, tukey_fences
 from cohortlab.operators.rollup import watch_rollup
 from cohortlab.session import reuse
+from cohortlab.plans.sqltext import study_ctes
 from cohortlab.sources.readers import read_named
 
 CAPPED_MEASURES = ["bat_landing_to_food", "seconds_after_rat_arrival", "efficiency"]
@@ -172,3 +173,21 @@ def cohort_summary(capped: DataFrame) -> DataFrame:
 def exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Does capped delay differ by exposure, and in what context? (one row per cohort)"""
     return cohort_summary(load_capped(spark, folder))
+
+
+ENRICH_LANDINGS_SQL = f"""WITH {study_ctes()}
+SELECT {", ".join(ENRICHED_COLUMNS)} FROM enriched"""
+
+PREPARE_STUDY_TABLE_SQL = f"""WITH {study_ctes()}
+SELECT {", ".join(STUDY_COLUMNS)} FROM study"""
+
+
+def _fence_sql(col: str) -> str:
+    return f"""SELECT '{col}' AS column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower,
+       q3 + 1.5 * (q3 - q1) AS upper,
+       (SELECT count(*) FROM enriched WHERE {col} < q1 - 1.5 * (q3 - q1) OR {col} > q3 + 1.5 * (q3 - q1)) AS n_capped
+FROM (SELECT quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.75) AS q3 FROM enriched
+      WHERE {col} IS NOT NULL)"""
+
+
+IQR_FENCES_SQL = f"WITH {study_ctes()} " + " UNION ALL ".join(_fence_sql(c) for c in CAPPED_MEASURES)

@@ -70,3 +70,33 @@ def ingest_rat_watch(spark: SparkSession, folder: str) -> DataFrame:
     from cohortlab.session import work_dir
 
     return ingest_rat_watch_to(spark, table_path(folder, "rat_watch"), work_dir(spark, "rat_watch"))
+
+
+def _ingest_landings_sql() -> str:
+    from cohortlab.plans.sqltext import sql_bin, sql_num, sql_season, sql_time
+
+    return f"""
+SELECT row_id, {sql_time('start_time')} AS start_dt, {sql_time('rat_period_start')} AS period_start_dt,
+       {sql_time('rat_period_end')} AS period_end_dt, {sql_time('sunset_time')} AS sunset_dt,
+       {sql_num('bat_landing_to_food')} AS bat_landing_to_food,
+       {sql_num('seconds_after_rat_arrival')} AS seconds_after_rat_arrival,
+       {sql_bin('risk')} AS risk_bin, {sql_bin('reward')} AS reward_bin, month,
+       {sql_season('month')} AS month_season, {sql_num('hours_after_sunset')} AS hours_after_sunset, habit, season
+FROM landings"""
+
+
+def _ingest_rat_watch_sql() -> str:
+    from cohortlab.plans.sqltext import sql_num, sql_season, sql_time
+
+    return f"""
+SELECT row_id, {sql_time('time')} AS time_dt, month, {sql_season('month')} AS month_season,
+       {sql_num('hours_after_sunset')} AS hours_after_sunset, bat_landing_number,
+       {sql_num('food_availability')} AS food_availability, {sql_num('rat_minutes')} AS rat_minutes,
+       rat_arrival_number,
+       CASE WHEN bat_landing_number + 1 <> 0 THEN rat_arrival_number / (bat_landing_number + 1.0) END
+         AS rat_activity_intensity
+FROM (SELECT DISTINCT * FROM rat_watch)"""
+
+
+INGEST_LANDINGS_SQL = _ingest_landings_sql()
+INGEST_RAT_WATCH_SQL = _ingest_rat_watch_sql()

@@ -17,6 +17,8 @@ MODULES = [
     "cohortlab.plans.summaries",
     "cohortlab.plans.quality",
     "cohortlab.plans.calendar",
+    "cohortlab.plans.study",
+    "cohortlab.sources.ingest",
 ]
 
 
