@@ -104,24 +104,22 @@ def _pick(
         bounds.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"), hi.alias("hi")))
     edges = stats.select(*keys, "_n", F.array(*bounds).alias("_b"))
     rows = join_on_keys(base, edges, keys)
-    emitted = rows.select(
-        *keys,
-        "_n",
-        F.explode(
-            F.filter(
-                F.transform(
-                    F.col("_b"),
-                    lambda b: F.struct(
-                        b["i"].alias("i"),
-                        (F.col("_v") >= b["lo"]).alias("inband"),
-                        F.when(F.col("_v") >= b["lo"], F.col("_v")).alias("bv"),
-                        (F.col("_v") <= b["hi"]).alias("keep"),
-                    ),
-                ),
-                lambda s: s["keep"],
+    v = F.col("_v")
+    entries = []
+    for i in range(len(probs)):
+        b = F.col("_b")[i]
+        inband = v >= b["lo"]
+        entries.append(
+            F.when(
+                v <= b["hi"],
+                F.struct(F.lit(i).alias("i"), inband.alias("inband"), F.when(inband, v).alias("bv")),
             )
-        ).alias("e"),
-    ).select(*keys, "_n", F.col("e.i").alias("_i"), F.col("e.inband").alias("_in"), F.col("e.bv").alias("_bv"))
+        )
+    emitted = (
+        rows.select(*keys, "_n", F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
+        .select(*keys, "_n", F.col("e.i").alias("_i"), F.col("e.inband").alias("_in"), F.col("e.bv").alias("_bv"))
+    )
     band = emitted.groupBy(*keys, "_n", "_i", "_in", "_bv").agg(F.count(F.lit(1)).alias("_c"))
     ranked = ordered_prefix(band, ["_in", "_bv"], "_c", [*keys, "_i"], size_hint=band_hint)
     prob_col = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)

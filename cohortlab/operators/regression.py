@@ -146,20 +146,30 @@ class RegressionStudy:
 
     def _impute_and_prune(self) -> None:
         stats = self.raw_design.groupBy("_seg").agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.avg("label").alias("_mean_label"),
+            *[F.avg(c).alias(f"m__{c}") for c in self.all_features],
             *[F.count(c).alias(f"n__{c}") for c in self.all_features],
             *[F.min(c).alias(f"lo__{c}") for c in self.all_features],
             *[F.max(c).alias(f"hi__{c}") for c in self.all_features],
         ).collect()
-        long = self.raw_design.select(
-            "_seg",
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in self.all_features])
-            ).alias("u"),
-        ).select("_seg", "u.feature", "u.v")
-        meds = exact_quantiles(long, "v", [0.5], by=["_seg", "feature"]).collect()
-        for r in meds:
+        # Only features with a null somewhere need a median to fill it.
+        needs = sorted(
+            {c for r in stats if r["_seg"] in self.models for c in self.all_features if 0 < r[f"n__{c}"] < r["_rows"]}
+        )
+        if needs:
+            long = self.raw_design.select(
+                "_seg",
+                F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in needs])).alias("u"),
+            ).select("_seg", "u.feature", "u.v")
+            for r in exact_quantiles(long, "v", [0.5], by=["_seg", "feature"]).collect():
+                if r["_seg"] in self.models:
+                    self.models[r["_seg"]].medians[r["feature"]] = r["value"]
+        self.shift = {}
+        for r in stats:
             if r["_seg"] in self.models:
-                self.models[r["_seg"]].medians[r["feature"]] = r["value"]
+                self.shift[r["_seg"]] = {c: (r[f"m__{c}"] or 0.0) for c in self.all_features}
+                self.shift[r["_seg"]]["label"] = r["_mean_label"] or 0.0
         for r in stats:
             m = self.models.get(r["_seg"])
             if m is None:
@@ -183,36 +193,49 @@ class RegressionStudy:
 
     # -- fit ----------------------------------------------------------------
     def fit(self) -> "RegressionStudy":
+        """Least squares per segment from one pass of shifted sums.
+
+        Values are shifted by their segment means before summing, so the
+        covariances derived from the sums keep full precision.
+        """
         feats = self.all_features
-        train = self.design.where(~F.col("is_test"))
-        aggs = [F.count(F.lit(1)).alias("n"), F.avg("label").alias("my")]
-        for i, a in enumerate(feats):
-            aggs += [F.avg(a).alias(f"m__{a}"), F.var_pop(a).alias(f"v__{a}"), F.covar_pop(a, "label").alias(f"cy__{a}")]
-            for b in feats[i + 1:]:
-                aggs.append(F.covar_pop(a, b).alias(f"c__{a}__{b}"))
+        seg = F.col("_seg")
+        shifted = {
+            c: F.col(c) - _seg_when(seg, {s: F.lit(sh[c]) for s, sh in self.shift.items()}, F.lit(0.0))
+            for c in feats + ["label"]
+        }
+        train = self.design.where(~F.col("is_test")).select("_seg", *[e.alias(c) for c, e in shifted.items()])
+        cols = feats + ["label"]
+        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s__{c}") for c in cols]
+        for i, a in enumerate(cols):
+            for b in cols[i:]:
+                aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p__{a}__{b}"))
         for r in train.groupBy("_seg").agg(*aggs).collect():
             m = self.models.get(r["_seg"])
             if m is None:
                 continue
-            m.n_train = r["n"]
-            m.intercept = r["my"]
+            n = r["n"]
+            sh = self.shift[r["_seg"]]
+            mean = {c: (r[f"s__{c}"] or 0.0) / n for c in cols}
+
+            def cov(a: str, b: str) -> float:
+                x, y = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
+                return (r[f"p__{x}__{y}"] or 0.0) / n - mean[a] * mean[b]
+
+            m.n_train = n
+            m.intercept = mean["label"] + sh["label"]
             if not m.kept:
                 m.means, m.sds, m.coefficients = {INTERCEPT_ONLY: 1.0}, {INTERCEPT_ONLY: 1.0}, {INTERCEPT_ONLY: 0.0}
                 continue
             k = m.kept
-            m.means = {a: r[f"m__{a}"] for a in k}
-            m.sds = {a: (math.sqrt(r[f"v__{a}"]) if r[f"v__{a}"] and r[f"v__{a}"] > 0 else 1.0) for a in k}
-            corr = np.zeros((len(k), len(k)))
-            cy = np.zeros(len(k))
-            for i, a in enumerate(k):
-                cy[i] = (r[f"cy__{a}"] or 0.0) / m.sds[a]
-                for j, b in enumerate(k):
-                    if i == j:
-                        cov = r[f"v__{a}"] or 0.0
-                    else:
-                        x, y = (a, b) if feats.index(a) < feats.index(b) else (b, a)
-                        cov = r[f"c__{x}__{y}"] or 0.0
-                    corr[i, j] = cov / (m.sds[a] * m.sds[b])
+            m.means = {a: mean[a] + sh[a] for a in k}
+            # A feature constant on the training rows keeps only rounding
+            # noise in its variance; treat that as zero (its SD counts as 1).
+            var = {a: cov(a, a) for a in k}
+            var = {a: (v if v > 1e-13 * (1.0 + m.means[a] ** 2) else 0.0) for a, v in var.items()}
+            m.sds = {a: (math.sqrt(var[a]) if var[a] > 0 else 1.0) for a in k}
+            corr = np.array([[cov(a, b) / (m.sds[a] * m.sds[b]) for b in k] for a in k])
+            cy = np.array([cov(a, "label") / m.sds[a] for a in k])
             beta = np.linalg.pinv(corr, rcond=1e-10, hermitian=True) @ cy
             m.coefficients = {a: float(b) for a, b in zip(k, beta)}
         return self

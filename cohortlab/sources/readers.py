@@ -29,21 +29,21 @@ def absent_columns(spark: SparkSession, path: str, expected: list[str]) -> list[
     return [c for c in expected if c not in present]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the session's cores.
+def spread(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """Hash-partition a scan that yields fewer splits than the session's cores.
 
     Large inputs arrive as many file splits and pass through untouched; a
     small single-split file would otherwise run all per-row parsing in one
-    task.
+    task. Partitioning by the unique key is deterministic on retry.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
     return df
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", spread_scan: bool = True
 ) -> DataFrame:
     """Read ``path`` projected onto ``schema``; absent columns become nulls."""
     if fmt == "csv":
@@ -53,7 +53,9 @@ def read_table(
     if missing:
         log.warning("%s lacks expected columns: %s", path, ", ".join(missing))
     present = T.StructType([f for f in schema.fields if f.name in file_columns])
-    df = spread(spark.read.schema(present).format(fmt).load(path))
+    df = spark.read.schema(present).format(fmt).load(path)
+    if spread_scan:
+        df = spread(df)
     return df.select(
         *[
             F.col(f.name) if f.name in file_columns else F.lit(None).cast(f.dataType).alias(f.name)
@@ -63,8 +65,12 @@ def read_table(
 
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the study's tables (``landings``, ``rat_watch``, ``nights``)."""
-    return read_table(spark, table_path(folder, name), SCHEMAS[name])
+    """Read one of the study's tables (``landings``, ``rat_watch``, ``nights``).
+
+    The watch log is always de-replayed by a shuffle on ``row_id`` before
+    any per-row work, so its scan is not spread.
+    """
+    return read_table(spark, table_path(folder, name), SCHEMAS[name], spread_scan=(name == "landings"))
 
 
 def profile_table(df: DataFrame, expected: list[str], present: list[str]) -> DataFrame:
