@@ -1,4 +1,7 @@
-"""Each report with reference SQL beside it agrees with DuckDB at sf0.01.
+"""Each report with reference SQL beside it agrees with DuckDB.
+
+Two samples are checked: sf0.01, and the small odd copy whose tables carry
+nulls, repeated rows and repeated keys.
 
 The SQL lives next to the report as a constant named ``<REPORT>_SQL``.
 """
@@ -6,6 +9,7 @@ The SQL lives next to the report as a constant named ``<REPORT>_SQL``.
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
@@ -35,3 +39,11 @@ def _cases():
 @pytest.mark.parametrize("report, sql", list(_cases()))
 def test_report_matches_sql(spark, sf001, report, sql):
     assert_matches(report(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("report, sql", list(_cases()))
+def test_report_matches_sql_on_odd_rows(spark, data_root, report, sql):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd sample")
+    assert_matches(report(spark, odd), odd, sql)
