@@ -47,7 +47,9 @@ def read_table(
 ) -> DataFrame:
     """Read ``path`` projected onto ``schema``; absent columns become nulls."""
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+        from cohortlab.sources.delimited import read_csv_table
+
+        return read_csv_table(spark, path, schema)
     file_columns = set(spark.read.format(fmt).load(path).columns)
     missing = [f.name for f in schema.fields if f.name not in file_columns]
     if missing:
