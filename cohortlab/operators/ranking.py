@@ -162,3 +162,103 @@ def bounded_sample(df: DataFrame, n: int = 5000, seed: int = 42, key: str = "row
         .limit(n)
         .drop("_h")
     )
+
+
+
+# Rows per group below which the cut is picked by one window directly.
+CUT_WINDOW_ROWS = 200_000
+# Sketch accuracy of each narrowing pass (rank error at most rows / accuracy).
+CUT_ACCURACY = 100_000
+
+
+def smallest_k_cut(df: DataFrame, key: str, tiebreak: str, k: dict, by: str, sizes: dict) -> dict:
+    """Per group, the ``(key, tiebreak)`` pair of its ``k``-th smallest row.
+
+    ``df`` holds long columns ``key`` and ``tiebreak`` (unique together) and
+    the group column ``by``; ``k`` and ``sizes`` map each group to the rank
+    wanted (1-based) and its row count. Rows ``<=`` the returned pair in
+    ``(key, tiebreak)`` order are exactly the ``k`` smallest, so selecting
+    them is a per-row comparison with no shuffle or join. Groups are few
+    (their parameters travel as literals).
+
+    Each pass sketches the quantile of rank ``k`` inside the current window
+    of ``key`` values, then counts the rows below and inside a narrow band
+    around it; the band becomes the next window. Once a group's window
+    holds at most ``CUT_WINDOW_ROWS`` rows, one window function over those
+    rows picks the pair. Should a sketch miss its band, that group's window
+    is ranked by the distributed prefix sum instead, so the answer is always
+    exact. Only the rows of the final band are ever sorted.
+    """
+    g = F.col(by)
+    h = F.col(key)
+    # group -> [lo (exclusive) or None, hi (inclusive) or None, rank wanted in window, rows in window]
+    state = {s: [None, None, int(k[s]), int(sizes[s])] for s in k if 0 < int(k[s]) <= int(sizes[s])}
+
+    def in_window(groups: list) -> Column:
+        cond = F.lit(False)
+        for s in groups:
+            lo, hi, _, _ = state[s]
+            c = g == F.lit(s)
+            if lo is not None:
+                c = c & (h > F.lit(lo))
+            if hi is not None:
+                c = c & (h <= F.lit(hi))
+            cond = cond | c
+        return cond
+
+    margin = 4.0 / CUT_ACCURACY
+    ranked_exactly: list = []
+    while True:
+        wide = [s for s, st in state.items() if st[3] > CUT_WINDOW_ROWS and s not in ranked_exactly]
+        if not wide:
+            break
+        probs = []
+        for s in wide:
+            p = (state[s][2] - 0.5) / state[s][3]
+            probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
+        rows = df.where(in_window(wide))
+        edges = {r[by]: r["_e"] for r in rows.groupBy(by).agg(F.percentile_approx(h, probs, CUT_ACCURACY).alias("_e")).collect()}
+        band = {s: (int(edges[s][2 * i]), int(edges[s][2 * i + 1])) for i, s in enumerate(wide) if s in edges}
+        counts = rows.agg(
+            *[F.count_if((g == F.lit(s)) & (h < F.lit(a))).alias(f"_below{i}") for i, (s, (a, b)) in enumerate(band.items())],
+            *[
+                F.count_if((g == F.lit(s)) & (h >= F.lit(a)) & (h <= F.lit(b))).alias(f"_band{i}")
+                for i, (s, (a, b)) in enumerate(band.items())
+            ],
+        ).first()
+        for i, (s, (a, b)) in enumerate(band.items()):
+            below, inside = counts[f"_below{i}"], counts[f"_band{i}"]
+            need, rows_in = state[s][2], state[s][3]
+            if below < need <= below + inside and inside < rows_in:
+                state[s] = [a - 1 if a > -(2**63) else None, b, need - below, inside]
+            else:
+                ranked_exactly.append(s)
+        ranked_exactly += [s for s in wide if s not in band]
+    out = {}
+    small = [s for s in state if s not in ranked_exactly]
+    if small:
+        need_col = F.lit(0)
+        for s in small:
+            need_col = F.when(g == F.lit(s), F.lit(state[s][2])).otherwise(need_col)
+        w = Window.partitionBy(by).orderBy(key, tiebreak)
+        picked = (
+            df.where(in_window(small))
+            .select(by, key, tiebreak, F.row_number().over(w).alias("_rn"), need_col.alias("_need"))
+            .where(F.col("_rn") == F.col("_need"))
+            .collect()
+        )
+        out.update({r[by]: (r[key], r[tiebreak]) for r in picked})
+    for s in ranked_exactly:
+        pos = positions(df.where(in_window([s])).select(key, tiebreak), [key, tiebreak])
+        r = pos.where(F.col("position") == F.lit(state[s][2])).first()
+        out[s] = (r[key], r[tiebreak])
+    return out
+
+
+def at_or_below_cut(key: str, tiebreak: str, by: str, cuts: dict) -> Column:
+    """True for rows at or below their group's ``(key, tiebreak)`` cut."""
+    expr = F.lit(False)
+    for s, (a, t) in cuts.items():
+        below = (F.col(key) < F.lit(a)) | ((F.col(key) == F.lit(a)) & (F.col(tiebreak) <= F.lit(t)))
+        expr = F.when(F.col(by) == F.lit(s), below).otherwise(expr)
+    return expr

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double, log1p_target
 from cohortlab.operators.quantiles import exact_quantiles
-from cohortlab.operators.ranking import positions, sample_key
+from cohortlab.operators.ranking import at_or_below_cut, sample_key, smallest_k_cut
 from cohortlab.session import reuse
 
 CANDIDATES = [
@@ -185,11 +185,22 @@ class RegressionStudy:
         self.filled = self.raw_design.select("row_id", "_seg", "label", *filled, F.lit(0.0).alias(INTERCEPT_ONLY))
 
     def _split(self) -> None:
-        keyed = self.filled.select("row_id", "_seg", sample_key(self.seed).alias("_h"))
-        pos = positions(keyed, ["_h", "row_id"], by=["_seg"], size_hint=sum(m.n_rows for m in self.models.values()))
-        limit = _seg_when(F.col("_seg"), {s: F.lit(m.n_test) for s, m in self.models.items()}, F.lit(0))
-        split = pos.select("row_id", "_seg", (F.col("position") <= limit).alias("is_test"))
-        self.design = reuse(self.filled.join(split, on=["row_id", "_seg"], how="inner"))
+        """Hold out the ``n_test`` rows of each segment with the smallest seeded hash.
+
+        The cut in (hash, row_id) order is found by narrowing passes, so the
+        split is a per-row comparison: no row is shuffled or joined back.
+        """
+        keyed = self.raw_design.select("_seg", "row_id", sample_key(self.seed).alias("_h"))
+        cuts = smallest_k_cut(
+            keyed, "_h", "row_id",
+            k={s: m.n_test for s, m in self.models.items()},
+            by="_seg",
+            sizes={s: m.n_rows for s, m in self.models.items()},
+        )
+        is_test = at_or_below_cut("_h", "row_id", "_seg", cuts)
+        self.design = reuse(
+            self.filled.withColumn("_h", sample_key(self.seed)).withColumn("is_test", is_test).drop("_h")
+        )
 
     # -- fit ----------------------------------------------------------------
     def fit(self) -> "RegressionStudy":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import log1p_target
 from cohortlab.functions.distributions import normal_quantile
-from cohortlab.operators.ranking import positions, sample_key
+from cohortlab.operators.ranking import at_or_below_cut, positions, sample_key, smallest_k_cut
 from cohortlab.operators.regression import CANDIDATES, INTERCEPT_ONLY, RegressionStudy, holdout_size
 from cohortlab.plans.study import load_capped
 from cohortlab.sources.readers import read_named
@@ -73,9 +73,9 @@ def train_test_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     raw = read_named(spark, folder, "landings")
     rows = raw.select("row_id", log1p_target(F.col("bat_landing_to_food")).alias("y")).where(F.col("y").isNotNull())
     n = rows.count()
-    k = holdout_size(n)
-    pos = positions(rows.select("row_id", sample_key(seed).alias("_h")), ["_h", "row_id"])
-    return pos.select("row_id", (F.col("position") <= F.lit(k)).alias("is_test"))
+    keyed = rows.select("row_id", sample_key(seed).alias("_h"), F.lit("all").alias("_g"))
+    cuts = smallest_k_cut(keyed, "_h", "row_id", k={"all": holdout_size(n)}, by="_g", sizes={"all": n})
+    return keyed.select("row_id", at_or_below_cut("_h", "row_id", "_g", cuts).alias("is_test"))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,3 +99,27 @@ def test_positions_and_sample(spark):
     s2 = {r.row_id for r in bounded_sample(df.repartition(7), 40, seed=42).collect()}
     assert len(s1) == 40 and s1 == s2
     assert bounded_sample(df, 1000).count() == 300
+
+
+@pytest.mark.parametrize("window_rows", [10, 1_000_000])
+def test_smallest_k_cut_matches_sorting(spark, monkeypatch, window_rows):
+    from cohortlab.operators import ranking
+    from cohortlab.operators.ranking import at_or_below_cut, smallest_k_cut
+
+    monkeypatch.setattr(ranking, "CUT_WINDOW_ROWS", window_rows)
+    rng = random.Random(7)
+    rows = []
+    for g, n in (("a", 900), ("b", 37), ("c", 5)):
+        for i in range(n):
+            # Few distinct keys in group a, so ties in the key are common.
+            key = rng.randint(-50, 50) if g == "a" else rng.randint(-(2**62), 2**62)
+            rows.append((g, key, len(rows)))
+    df = spark.createDataFrame(rows, "g string, h long, row_id long")
+    k = {"a": 271, "b": 12, "c": 5}
+    sizes = {"a": 900, "b": 37, "c": 5}
+    cuts = smallest_k_cut(df, "h", "row_id", k, "g", sizes)
+    for g in k:
+        want = sorted((h, r) for gg, h, r in rows if gg == g)[k[g] - 1]
+        assert cuts[g] == want
+    chosen = df.where(at_or_below_cut("h", "row_id", "g", cuts)).groupBy("g").count().collect()
+    assert {r["g"]: r["count"] for r in chosen} == k
