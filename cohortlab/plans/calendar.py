@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.clean import as_double
 from cohortlab.functions.timeparse import parse_local_time, seconds_between, time_floor
 from cohortlab.operators.rollup import typed_watch
-from cohortlab.plans.sqltext import sql_num, sql_time
+from cohortlab.plans.sqltext import sql_num, sql_time, study_ctes
 from cohortlab.plans.summaries import exposed_landings
 from cohortlab.session import broadcast_if_small, reuse
 from cohortlab.sources.readers import read_named
@@ -142,3 +142,52 @@ c AS (SELECT g.night_date, count(*) AS e, count(w.r) AS cv, coalesce(sum(w.r), 0
 SELECT n.night_date, coalesce(c.e, 0) AS n_expected, coalesce(c.cv, 0) AS n_covered,
        coalesce(c.e, 0) - coalesce(c.cv, 0) AS n_missing, coalesce(c.r, 0) AS n_rows
 FROM n LEFT JOIN c ON c.night_date = n.night_date"""
+
+
+MATCH_KINDS = ("same", "earlier", "later", "none")
+
+
+def context_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How landings found their rodent context, per night, per season and overall.
+
+    Each landing is matched to the same, the earlier or the later half hour
+    of the rodent log, or to none. A drop in the matched share flags nights
+    whose watch log is thin, so their context features rest on neighbours
+    or are missing. One ``rollup`` pass over (season, night) gives all three
+    levels: ``level`` is 'night' (one row per season and night; landings
+    outside every night have a null night), 'season' or 'all'.
+    """
+    from cohortlab.plans.study import enrich
+
+    landings = enrich(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch")).select(
+        "start_dt", "match", "season_label"
+    )
+    assigned = night_of(landings, "start_dt", parsed_nights(spark, folder))
+    counts = [F.count_if(F.col("match") == F.lit(m)).alias(f"n_{m}") for m in MATCH_KINDS]
+    rolled = assigned.rollup("season_label", "night_date").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_landings"), *counts
+    )
+    level = F.when(F.col("_gid") == 0, F.lit("night")).when(F.col("_gid") == 1, F.lit("season")).otherwise(F.lit("all"))
+    return rolled.select(
+        level.alias("level"),
+        "season_label",
+        "night_date",
+        "n_landings",
+        *[f"n_{m}" for m in MATCH_KINDS],
+        ((F.col("n_landings") - F.col("n_none")) / F.col("n_landings")).alias("matched_share"),
+    )
+
+
+CONTEXT_MATCH_SUMMARY_SQL = f"""
+WITH {study_ctes()},
+cal AS (SELECT night_date, {sql_time('sunset_time')} AS ss, {sql_time('sunrise_time')} AS sr FROM nights),
+latest AS (SELECT en.*, (SELECT arg_max(night_date, ss) FROM cal WHERE cal.ss <= en.start_dt) AS nd
+           FROM enriched en),
+placed AS (SELECT latest.*, CASE WHEN latest.start_dt < cal.sr THEN latest.nd END AS night_date
+           FROM latest LEFT JOIN cal ON cal.night_date = latest.nd)
+SELECT CASE GROUPING(season_label, night_date) WHEN 0 THEN 'night' WHEN 1 THEN 'season' ELSE 'all' END AS level,
+       season_label, night_date, count(*) AS n_landings,
+       count(*) FILTER (WHERE match = 'same') AS n_same, count(*) FILTER (WHERE match = 'earlier') AS n_earlier,
+       count(*) FILTER (WHERE match = 'later') AS n_later, count(*) FILTER (WHERE match = 'none') AS n_none,
+       (count(*) - count(*) FILTER (WHERE match = 'none')) / count(*) AS matched_share
+FROM placed GROUP BY ROLLUP (season_label, night_date)"""

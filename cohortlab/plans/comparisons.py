@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.clean import as_double
+from cohortlab.functions.clean import as_double, night_bin
 from cohortlab.operators.inference import anova_oneway, chi_square_2x2, kruskal_wallis, mann_whitney, unpivot_metrics
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.plans.study import load_capped
@@ -134,3 +134,29 @@ def exposure_effect_within_season(spark: SparkSession, folder: str) -> DataFrame
     return mann_whitney(capped, "rat_present", "bat_landing_to_food", by=["season_label"]).select(
         "season_label", "n1", "n0", "u", "p_value", "method", "delta"
     )
+
+
+def night_bin_tests_frame(capped: DataFrame) -> DataFrame:
+    """ANOVA and Kruskal-Wallis of capped delay across time-of-night bins.
+
+    ``scope`` is 'all' for every landing, else a season label: each landing
+    is tested once overall and once within its season, in the same jobs.
+    """
+    label, _ = night_bin(F.col("hours_after_sunset"))
+    scoped = capped.select(
+        label.alias("night_bin"),
+        "bat_landing_to_food",
+        F.explode(F.array(F.lit("all"), F.col("season_label"))).alias("scope"),
+    ).where(F.col("scope").isNotNull())
+    anova = anova_oneway(scoped, "night_bin", "bat_landing_to_food", by=["scope"]).select(
+        "scope", F.lit("anova").alias("test"), "k", "n", F.col("f_stat").alias("statistic"), "p_value"
+    )
+    kw = kruskal_wallis(scoped, "night_bin", "bat_landing_to_food", by=["scope"]).select(
+        "scope", F.lit("kruskal").alias("test"), "k", "n", F.col("h_stat").alias("statistic"), "p_value"
+    )
+    return anova.unionByName(kw)
+
+
+def delay_by_night_bin_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Does capped delay change through the night? Overall and within each season."""
+    return night_bin_tests_frame(reuse(load_capped(spark, folder)))

@@ -80,7 +80,9 @@ e AS (
          {sql_floor30('s')} AS k
   FROM l),
 j AS (
-  SELECT e.*, coalesce(b0.bucket, b1.bucket, b2.bucket) AS bucket
+  SELECT e.*, coalesce(b0.bucket, b1.bucket, b2.bucket) AS bucket,
+         CASE WHEN b0.bucket IS NOT NULL THEN 'same' WHEN b1.bucket IS NOT NULL THEN 'earlier'
+              WHEN b2.bucket IS NOT NULL THEN 'later' ELSE 'none' END AS match
   FROM e LEFT JOIN b b0 ON b0.bucket = e.k
          LEFT JOIN b b1 ON b1.bucket = e.k - INTERVAL 30 MINUTE
          LEFT JOIN b b2 ON b2.bucket = e.k + INTERVAL 30 MINUTE),
@@ -88,7 +90,7 @@ enriched AS (
   SELECT j.row_id, j.s AS start_dt, j.rat_present, j.time_since_rat_left, j.d AS bat_landing_to_food,
          j.sa AS seconds_after_rat_arrival, j.risk_bin, j.reward_bin, j.efficiency, j.hours_after_sunset,
          j.season_label, j.bucket, b.mean_intensity AS ctx_intensity, b.mean_food AS ctx_food,
-         b.sum_rat_minutes AS ctx_rat_minutes, b.sum_arrivals AS ctx_arrivals, j.month
+         b.sum_rat_minutes AS ctx_rat_minutes, b.sum_arrivals AS ctx_arrivals, j.month, j.match
   FROM j LEFT JOIN b ON b.bucket = j.bucket),
 fq AS (
   SELECT quantile_cont(bat_landing_to_food, [0.25, 0.75]) AS qd,

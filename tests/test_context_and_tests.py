@@ -124,3 +124,73 @@ def test_anova_kruskal_goldens(spark):
     const = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 1.0), ("b", 1.0)], "g string, x double")
     assert kruskal_wallis(const, "g", "x").collect()[0].h_stat is None
     assert anova_oneway(const, "g", "x").collect()[0].f_stat is None
+
+
+def _f_and_h(groups: list) -> tuple:
+    """One-way F and tie-corrected Kruskal-Wallis H by brute force."""
+    import numpy as np
+
+    allv = np.concatenate(groups)
+    n, k = len(allv), len(groups)
+    mean = allv.mean()
+    ssb = sum(len(g) * (g.mean() - mean) ** 2 for g in groups)
+    ssw = sum(((g - g.mean()) ** 2).sum() for g in groups)
+    f = (ssb / (k - 1)) / (ssw / (n - k))
+    order = np.argsort(allv, kind="mergesort")
+    ranks = np.empty(n)
+    sorted_v = allv[order]
+    i = 0
+    ties = 0.0
+    while i < n:
+        j = i
+        while j + 1 < n and sorted_v[j + 1] == sorted_v[i]:
+            j += 1
+        ranks[order[i : j + 1]] = (i + j) / 2.0 + 1.0
+        t = j - i + 1
+        ties += t**3 - t
+        i = j + 1
+    h = 0.0
+    start = 0
+    for g in groups:
+        r = ranks[start : start + len(g)]
+        h += r.sum() ** 2 / len(g)
+        start += len(g)
+    h = (12.0 / (n * (n + 1)) * h - 3 * (n + 1)) / (1 - ties / (n**3 - n))
+    return f, h
+
+
+def test_night_bin_tests_match_brute_force(spark):
+    import numpy as np
+
+    from cohortlab.plans.comparisons import night_bin_tests_frame
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        season = rng.choice(["Summer", "Winter", None])
+        hours = rng.choice([0.5, 1.0, 2.0, 3.5, 4.0, 5.5, 7.0, 30.0, -1.0, None])
+        delay = rng.choice([0.0, 0.0, 1.0, 2.5, None]) if i % 3 else round(rng.uniform(0, 20), 1)
+        rows.append((season, hours, delay))
+    capped = spark.createDataFrame(rows, "season_label string, hours_after_sunset double, bat_landing_to_food double")
+    got = {(r["scope"], r["test"]): r for r in night_bin_tests_frame(capped).collect()}
+
+    def bin_of(h):
+        if h is None:
+            return None
+        for name, lo, hi, closed_lo in (("Early", 0, 2, True), ("Mid-Early", 2, 4, False), ("Mid-Late", 4, 6, False), ("Late", 6, 24, False)):
+            if (h >= lo if closed_lo else h > lo) and h <= hi:
+                return name
+        return None
+
+    for scope in ("all", "Summer", "Winter"):
+        by_bin = {}
+        for season, hours, delay in rows:
+            if (scope == "all" or season == scope) and delay is not None and bin_of(hours) is not None:
+                by_bin.setdefault(bin_of(hours), []).append(delay)
+        groups = [np.array(v) for _, v in sorted(by_bin.items()) if len(v) >= 2]
+        f, h = _f_and_h(groups)
+        assert got[(scope, "anova")]["k"] == len(groups)
+        assert got[(scope, "anova")]["statistic"] == pytest.approx(f, rel=1e-9)
+        assert got[(scope, "kruskal")]["statistic"] == pytest.approx(h, rel=1e-9)
+        assert 0.0 <= got[(scope, "kruskal")]["p_value"] <= 1.0
+    assert not any(scope is None for scope, _ in got)
