@@ -99,29 +99,35 @@ def binned_counts(df: DataFrame, group: str, bin_label: str, labels: Sequence[tu
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are non-null.
 
-    One pass computes the co-moments of every unordered pair; r is null
-    with fewer than two rows or a constant column, and r(a, a) is 1.
+    Each row emits one (pair, a, b) entry per unordered pair with both
+    values present, and one grouped aggregation takes the co-moments of
+    every pair: four aggregates per group instead of four per pair in one
+    very wide row, which keeps the generated code small, and partial
+    aggregation leaves one row per pair and task to shuffle. r is null with
+    fewer than two rows or a constant column, and r(a, a) is 1.
     """
     cols = [c for c in cols if c in df.columns]
     x = df.select(*[as_double(c).alias(c) for c in cols])
-    aggs = []
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    for i, j in pairs:
-        a, b = F.col(cols[i]), F.col(cols[j])
-        aggs += [
-            F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"),
-            F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
-        ]
-    moments = x.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n = F.col(f"n_{i}_{j}")
-        sxx, syy, sxy = F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), n.alias("n"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), n.alias("n"), r.alias("r")))
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.n", "e.r")
+    entries = F.array(
+        *[F.struct(F.lit(k).alias("_p"), F.col(cols[i]).alias("_a"), F.col(cols[j]).alias("_b")) for k, (i, j) in enumerate(pairs)]
+    )
+    long = x.select(F.inline(entries)).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    a, b = F.col("_a"), F.col("_b")
+    moments = long.groupBy("_p").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxy(b, a).alias("sxy"),
+        F.regr_sxx(b, a).alias("sxx"),
+        F.regr_syy(b, a).alias("syy"),
+    )
+    grid = df.sparkSession.createDataFrame(
+        [(k, cols[i], cols[j], i == j) for k, (i, j) in enumerate(pairs)]
+        + [(k, cols[j], cols[i], False) for k, (i, j) in enumerate(pairs) if i != j],
+        "_p int, col_a string, col_b string, _diag boolean",
+    )
+    # One row per column pair: a fixed, small table.
+    joined = grid.join(F.broadcast(moments), on="_p", how="left")
+    n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
+    defined = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined, F.when(F.col("_diag"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    return joined.select("col_a", "col_b", n.alias("n"), r.alias("r"))

@@ -14,10 +14,12 @@ is recomputed over all distinct values, so the result is always exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlab.functions.clean import as_double
 from cohortlab.operators.ranking import join_on_keys, ordered_prefix
@@ -27,6 +29,8 @@ DEFAULT_ACCURACY = 10_000
 MAX_GROUP_TABLE = 1_000_000
 # Groups whose sketches and answers are small enough to hold on the driver.
 MAX_COLLECTED_GROUPS = 10_000
+# Largest proven band table (rows) ranked on the driver instead of in Spark.
+MAX_COLLECTED_BAND = 200_000
 
 
 def _band_edges(probs: Sequence[float], accuracy: int) -> list[float]:
@@ -72,8 +76,21 @@ def exact_quantiles(
     # rank error, so the band table's size is known before it is built.
     band_hint = (n_groups or 0) * len(probs) * (int(6 * (max_n or 0) / accuracy) + 4)
     margin = 3.0 / accuracy
-    result = _pick(base, stats, probs, keys, margin, False, band_hint)
     out_cols = [*user_by, "prob", "n", "value"]
+    if n_groups * len(probs) <= MAX_COLLECTED_GROUPS and band_hint <= MAX_COLLECTED_BAND:
+        # The whole band table is provably small: rank it on the driver.
+        band = _band(base, stats, probs, keys, margin, False)
+        picked = _pick_collected(band, probs, keys, n_groups * len(probs))
+        if picked is not None:
+            schema = T.StructType(
+                [base.schema[c] for c in user_by]
+                + [T.StructField("prob", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", T.DoubleType())]
+            )
+            return spark.createDataFrame([tuple(r[c] for c in out_cols) for r in picked], schema)
+        # A sketch missed its band: rank every value, distributed.
+        result = _pick(base, stats, probs, keys, margin, True, None)
+    else:
+        result = _pick(base, stats, probs, keys, margin, False, band_hint)
     if n_groups * len(probs) <= MAX_COLLECTED_GROUPS:
         picked = result.collect()
         if not all(r["_ok"] for r in picked):
@@ -86,15 +103,45 @@ def exact_quantiles(
     return result.select(*out_cols)
 
 
-def _pick(
-    base: DataFrame,
-    stats: DataFrame,
-    probs: list[float],
-    keys: list[str],
-    margin: float,
-    full_band: bool,
-    band_hint: int | None,
+def _pick_collected(band: DataFrame, probs: list[float], keys: list[str], expected: int) -> list[dict] | None:
+    """Interpolated quantiles from a collected band table, or None on a miss.
+
+    Each (group, prob) has one row for the values below its band (``_in``
+    false, count ``_c``) and one row per distinct value inside it. A miss
+    is a wanted rank outside the band, or a (group, prob) with no rows of
+    the ``expected`` number.
+    """
+    groups: dict = {}
+    for r in band.collect():
+        g = groups.setdefault((tuple(r[k] for k in keys), r["_i"]), {"n": r["_n"], "below": 0, "vals": []})
+        if r["_in"]:
+            g["vals"].append((r["_bv"], r["_c"]))
+        else:
+            g["below"] += r["_c"]
+    out = []
+    for (key, i), g in groups.items():
+        h = probs[i] * (g["n"] - 1)
+        r0 = math.floor(h)
+        r1 = r0 + 1 if h > r0 else r0
+        found = {}
+        before = g["below"]
+        for v, c in sorted(g["vals"], key=lambda t: t[0]):
+            for r in (r0, r1):
+                if before <= r < before + c:
+                    found[r] = v
+            before += c
+        if r0 not in found or r1 not in found:
+            return None
+        row = dict(zip(keys, key))
+        row.update(prob=probs[i], n=g["n"], value=found[r0] + (h - r0) * (found[r1] - found[r0]))
+        out.append(row)
+    return out if len(out) == expected else None
+
+
+def _band(
+    base: DataFrame, stats: DataFrame, probs: list[float], keys: list[str], margin: float, full_band: bool
 ) -> DataFrame:
+    """Per (group, prob): the count below the band and each distinct in-band value's count."""
     inf = F.lit(float("inf"))
     ninf = F.lit(float("-inf"))
     bounds = []
@@ -120,7 +167,19 @@ def _pick(
         .where(F.col("e").isNotNull())
         .select(*keys, "_n", F.col("e.i").alias("_i"), F.col("e.inband").alias("_in"), F.col("e.bv").alias("_bv"))
     )
-    band = emitted.groupBy(*keys, "_n", "_i", "_in", "_bv").agg(F.count(F.lit(1)).alias("_c"))
+    return emitted.groupBy(*keys, "_n", "_i", "_in", "_bv").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _pick(
+    base: DataFrame,
+    stats: DataFrame,
+    probs: list[float],
+    keys: list[str],
+    margin: float,
+    full_band: bool,
+    band_hint: int | None,
+) -> DataFrame:
+    band = _band(base, stats, probs, keys, margin, full_band)
     ranked = ordered_prefix(band, ["_in", "_bv"], "_c", [*keys, "_i"], size_hint=band_hint)
     prob_col = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
     h = prob_col * (F.col("_n") - 1)

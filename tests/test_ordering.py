@@ -42,8 +42,13 @@ def test_zero_iqr_flattens(spark):
     assert [r.x for r in capped.collect()] == [0.0] * 5
 
 
+@pytest.mark.parametrize("band_rows", [0, 200_000])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_exact_quantiles_match_numpy(spark, seed):
+def test_exact_quantiles_match_numpy(spark, monkeypatch, seed, band_rows):
+    from cohortlab.operators import quantiles
+
+    # 0 ranks the band in Spark; the default ranks the small band on the driver.
+    monkeypatch.setattr(quantiles, "MAX_COLLECTED_BAND", band_rows)
     vals = _values(seed, 3000)
     groups = [i % 3 for i in range(len(vals))]
     df = spark.createDataFrame(list(zip(groups, vals)), "g int, x double")
@@ -63,6 +68,21 @@ def test_exact_quantiles_coarse_sketch_falls_back(spark):
     assert got[0.25] == pytest.approx(float(np.quantile(vals, 0.25)))
 
 
+def test_exact_quantiles_sketch_miss_is_recomputed(spark, monkeypatch):
+    from cohortlab.operators import quantiles
+
+    # Force every band onto the largest value, so each wanted rank misses it.
+    monkeypatch.setattr(quantiles, "_band_edges", lambda probs, accuracy: [1.0, 1.0] * len(probs))
+    vals = [v for v in _values(4, 1500) if v is not None]
+    groups = [i % 2 for i in range(len(vals))]
+    df = spark.createDataFrame(list(zip(groups, vals)), "g int, x double")
+    got = {(r.g, r.prob): r.value for r in exact_quantiles(df, "x", [0.25, 0.5], by=["g"]).collect()}
+    for g in range(2):
+        arr = np.array([v for gg, v in zip(groups, vals) if gg == g])
+        for p in (0.25, 0.5):
+            assert got[(g, p)] == pytest.approx(float(np.quantile(arr, p)), rel=1e-12, abs=1e-12)
+
+
 def test_prefix_sums_distributed_path(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 50)
     rnd = random.Random(5)
