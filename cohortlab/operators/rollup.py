@@ -40,7 +40,12 @@ def watch_rollup(raw: DataFrame, minutes: int = 30) -> DataFrame:
     sum_arrivals (0 when all null), first_season (season of the lowest
     row_id with a known season) and n_rows.
     """
-    w = typed_watch(raw).where(F.col("time_dt").isNotNull())
+    return rollup_typed(typed_watch(raw), minutes)
+
+
+def rollup_typed(typed: DataFrame, minutes: int = 30) -> DataFrame:
+    """``watch_rollup`` of a watch table already de-replayed and parsed."""
+    w = typed.where(F.col("time_dt").isNotNull())
     return (
         w.groupBy(time_floor(F.col("time_dt"), minutes).alias("bucket"))
         .agg(

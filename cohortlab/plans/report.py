@@ -14,7 +14,7 @@ from cohortlab.operators.describe import value_counts
 from cohortlab.operators.regression import RegressionStudy
 from cohortlab.plans.comparisons import battery_frame
 from cohortlab.plans.models import top_coefficients_frame
-from cohortlab.plans.study import STUDY_COLUMNS, capped_study
+from cohortlab.plans.study import STUDY_COLUMNS, capped_from_enriched, capped_study, enrich_typed
 from cohortlab.session import reuse, work_dir
 from cohortlab.sources.ingest import ingest_landings_to, ingest_rat_watch_to
 from cohortlab.sources.readers import read_named, table_path
@@ -78,9 +78,11 @@ def run_study(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     ``study/`` (the capped study table), ``fences/`` and ``results/`` under
     ``out_dir`` and returns the results table read back.
     """
-    ingest_landings_to(spark, table_path(folder, "landings"), f"{out_dir}/landings")
-    ingest_rat_watch_to(spark, table_path(folder, "rat_watch"), f"{out_dir}/rat_watch")
-    capped, fences = capped_study(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch"))
+    typed_l = ingest_landings_to(spark, table_path(folder, "landings"), f"{out_dir}/landings")
+    typed_w = ingest_rat_watch_to(spark, table_path(folder, "rat_watch"), f"{out_dir}/rat_watch")
+    # The study reads the typed tables just written: each raw table is
+    # scanned and parsed once.
+    capped, fences = capped_from_enriched(enrich_typed(typed_l, typed_w))
     capped.select(*STUDY_COLUMNS, "month").write.parquet(f"{out_dir}/study")
     fences.write.parquet(f"{out_dir}/fences")
     study = spark.read.parquet(f"{out_dir}/study")

@@ -22,7 +22,7 @@ from cohortlab.functions.clean import (
 from cohortlab.functions.timeparse import parse_local_time
 from cohortlab.operators.asof import nearest_bucket_join
 from cohortlab.operators.quantiles import cap_columns, fences_by_column, tukey_fences
-from cohortlab.operators.rollup import watch_rollup
+from cohortlab.operators.rollup import rollup_typed, typed_watch
 from cohortlab.session import reuse
 from cohortlab.plans.sqltext import study_ctes
 from cohortlab.sources.readers import read_named
@@ -80,7 +80,12 @@ def enrich(raw_landings: DataFrame, raw_watch: DataFrame, season_source: str = "
 
     Keeps ``month`` and ``match`` besides the published enriched columns.
     """
-    typed = resolved_season(raw_landings, typed_landings(raw_landings), season_source)
+    return enrich_typed(typed_landings(raw_landings), typed_watch(raw_watch), season_source)
+
+
+def enrich_typed(typed_l: DataFrame, typed_w: DataFrame, season_source: str = "month") -> DataFrame:
+    """``enrich`` of tables already parsed, as the ingestion jobs write them."""
+    typed = resolved_season(typed_l, typed_l, season_source)
     start, ps, pe = F.col("start_dt"), F.col("period_start_dt"), F.col("period_end_dt")
     feats = typed.select(
         "row_id",
@@ -96,7 +101,7 @@ def enrich(raw_landings: DataFrame, raw_watch: DataFrame, season_source: str = "
         "season_label",
         "month",
     )
-    joined = nearest_bucket_join(feats, "start_dt", watch_rollup(raw_watch))
+    joined = nearest_bucket_join(feats, "start_dt", rollup_typed(typed_w))
     return joined.select(
         *[c for c in feats.columns],
         F.col("_ctx.bucket").alias("bucket"),
@@ -116,7 +121,12 @@ def capped_study(raw_landings: DataFrame, raw_watch: DataFrame) -> tuple[DataFra
     uncapped delay and is capped on its own. Fences use every row, so test
     rows of a later split influence them, as in the study's design.
     """
-    enriched = reuse(enrich(raw_landings, raw_watch))
+    return capped_from_enriched(enrich(raw_landings, raw_watch))
+
+
+def capped_from_enriched(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(capped table, fences) of an enriched table, which is persisted first."""
+    enriched = reuse(enriched)
     fences = tukey_fences(enriched, CAPPED_MEASURES)
     capped = cap_columns(enriched, fences_by_column(fences), CAPPED_MEASURES)
     return capped, fences
