@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import month_to_season, normalize_season_label
-from cohortlab.functions.timeparse import parse_local_time
-from cohortlab.plans.sqltext import sql_season, sql_time
+from cohortlab.functions.timeparse import DAY_FIRST_PATTERN, ISO_PATTERN, parse_local_time
+from cohortlab.plans.sqltext import DAY_FIRST_SQL_PATTERN, ISO_SQL_PATTERN, sql_season, sql_time
 from cohortlab.sources.readers import read_named
 from cohortlab.sources.schemas import LANDINGS_EXPECTED
 
@@ -123,3 +123,71 @@ FIELD_QUALITY_REPORT_SQL = " UNION ALL ".join(
         f"{sql_time('rat_period_end')} < {sql_time('rat_period_start')}) FROM landings",
     ]
 )
+
+
+# Time columns whose unreadable values send a row to quarantine, per table.
+QUARANTINE_TIME_COLUMNS = {
+    "landings": ("start_time", "rat_period_start", "rat_period_end", "sunset_time"),
+    "rat_watch": ("time",),
+}
+UNREADABLE_REASONS = ("missing", "blank", "unknown_layout", "impossible_time")
+
+
+def unreadable_reason(col: str) -> F.Column:
+    """Why a time text cannot be read, or null when it can.
+
+    'missing' (null), 'blank' (only white space), 'unknown_layout' (neither
+    day-first nor ISO) or 'impossible_time' (the layout fits but names no
+    calendar moment, such as 31 February).
+    """
+    text = F.col(col)
+    return (
+        F.when(text.isNull(), F.lit("missing"))
+        .when(text.rlike(r"^\s*$"), F.lit("blank"))
+        .when(~text.rlike(DAY_FIRST_PATTERN) & ~text.rlike(ISO_PATTERN), F.lit("unknown_layout"))
+        .when(parse_local_time(text).isNull(), F.lit("impossible_time"))
+    )
+
+
+def _unreadable_counts(df: DataFrame, table: str, cols: tuple) -> DataFrame:
+    """One pass: rows of the table, and unreadable values per column and reason."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), unreadable_reason(c).alias("reason")) for c in cols])
+    counted = df.select(F.inline(entries)).groupBy("column_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+    # Every row yields one entry per column, so a column's entries total the rows.
+    with_total = counted.withColumn("n_rows", F.sum("n").over(Window.partitionBy("column_name")))
+    return with_total.where(F.col("reason").isNotNull()).select(
+        F.lit(table).alias("table_name"), "column_name", "reason", "n", "n_rows", (F.col("n") / F.col("n_rows")).alias("share")
+    )
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable time values per table, column and reason, with their share of rows.
+
+    Landings are counted as submitted; watch lines once per ``row_id``,
+    since replayed lines are whole copies. Each table takes one pass and a
+    grouped count; only (column, reason) pairs that occur have a row.
+    """
+    landings = read_named(spark, folder, "landings")
+    watch = read_named(spark, folder, "rat_watch").dropDuplicates(["row_id"])
+    return _unreadable_counts(landings, "landings", QUARANTINE_TIME_COLUMNS["landings"]).unionByName(
+        _unreadable_counts(watch, "rat_watch", QUARANTINE_TIME_COLUMNS["rat_watch"])
+    )
+
+
+def _quarantine_sql(table: str, source: str, col: str) -> str:
+    reason = (
+        f"CASE WHEN {col} IS NULL THEN 'missing' WHEN regexp_full_match({col}, '\\s*') THEN 'blank' "
+        f"WHEN NOT regexp_full_match({col}, '{DAY_FIRST_SQL_PATTERN}') AND NOT regexp_full_match({col}, '{ISO_SQL_PATTERN}') "
+        f"THEN 'unknown_layout' WHEN {sql_time(col)} IS NULL THEN 'impossible_time' END"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, reason, count(*) AS n, "
+        f"(SELECT count(*) FROM {source}) AS n_rows, count(*) / (SELECT count(*) FROM {source}) AS share "
+        f"FROM (SELECT {reason} AS reason FROM {source}) WHERE reason IS NOT NULL GROUP BY reason"
+    )
+
+
+QUARANTINE_SUMMARY_SQL = "WITH w AS (SELECT DISTINCT * FROM rat_watch) " + " UNION ALL ".join(
+    [_quarantine_sql("landings", "landings", c) for c in QUARANTINE_TIME_COLUMNS["landings"]]
+    + [_quarantine_sql("rat_watch", "w", "time")]
+)

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 _DMY = r"\s*\d{1,2}/\d{1,2}/\d{4} \d{1,2}:[0-5]\d(:[0-5]\d)?\s*"
 _ISO = r"\s*\d{4}-\d{2}-\d{2} \d{2}:[0-5]\d:[0-5]\d\s*"
+# The two accepted layouts as whole-text patterns, for SQL elsewhere.
+DAY_FIRST_SQL_PATTERN = _DMY
+ISO_SQL_PATTERN = _ISO
 
 
 def sql_time(col: str) -> str:
