@@ -215,12 +215,8 @@ def unpivot_columns(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()
     ).select(*keep, "_u.column_name", "_u._v")
 
 
-def tukey_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, count_capped: bool = True) -> DataFrame:
-    """Per column: q1, q3, iqr, lower, upper and n_capped (strictly outside).
-
-    An absent or all-null column has no row. The fences are a few numbers,
-    so the count outside them is one more scan with literal bounds.
-    """
+def fence_rows(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> list[tuple]:
+    """(column, q1, q3, iqr, lower, upper) per column; absent or all-null columns have none."""
     cols = [c for c in cols if c in df.columns]
     long = unpivot_columns(df, cols)
     q = {(r["column_name"], r["prob"]): r["value"] for r in exact_quantiles(long, "_v", [0.25, 0.75], by=["column_name"]).collect()}
@@ -231,17 +227,53 @@ def tukey_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, count_cappe
         q1, q3 = q[(c, 0.25)], q[(c, 0.75)]
         iqr = q3 - q1
         rows.append((c, q1, q3, iqr, q1 - k * iqr, q3 + k * iqr))
-    capped = {}
-    if count_capped and rows:
-        counts = df.agg(
-            *[
-                F.count_if((as_double(c) < F.lit(lo)) | (as_double(c) > F.lit(hi))).alias(c)
-                for c, _, _, _, lo, hi in rows
-            ]
-        ).first()
-        capped = {c: counts[c] for c, *_ in rows}
-    schema = "column_name string, q1 double, q3 double, iqr double, lower double, upper double, n_capped bigint"
-    return df.sparkSession.createDataFrame([(*r, capped.get(r[0], 0)) for r in rows], schema)
+    return rows
+
+
+FENCE_SCHEMA = "column_name string, q1 double, q3 double, iqr double, lower double, upper double"
+
+
+def fences_frame(df: DataFrame, rows: list[tuple], count_capped: bool = True) -> DataFrame:
+    """The fences as a table with ``n_capped``, the count strictly outside.
+
+    The count is an aggregation over ``df`` that runs only when the table
+    is read, so a job that only clips by the bounds never pays for it.
+    """
+    spark = df.sparkSession
+    base = spark.createDataFrame(rows, FENCE_SCHEMA)
+    if not count_capped or not rows:
+        return base.withColumn("n_capped", F.lit(0).cast("bigint"))
+    counts = df.agg(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.count_if((as_double(c) < F.lit(lo)) | (as_double(c) > F.lit(hi))).alias("n_capped"),
+                    )
+                    for c, _, _, _, lo, hi in rows
+                ]
+            )
+        ).alias("x")
+    ).select("x.column_name", "x.n_capped")
+    # One row per fenced column on each side.
+    return base.join(F.broadcast(counts), on="column_name", how="left").select(
+        "column_name", "q1", "q3", "iqr", "lower", "upper", "n_capped"
+    )
+
+
+def tukey_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, count_capped: bool = True) -> DataFrame:
+    """Per column: q1, q3, iqr, lower, upper and n_capped (strictly outside).
+
+    An absent or all-null column has no row. The quartiles are computed now;
+    the count outside the fences is one more scan, run when it is read.
+    """
+    return fences_frame(df, fence_rows(df, cols, k), count_capped)
+
+
+def bounds_of(rows: list[tuple]) -> dict[str, tuple[float, float]]:
+    """``{column: (lower, upper)}`` of fence rows."""
+    return {r[0]: (r[4], r[5]) for r in rows}
 
 
 def fences_by_column(fences: DataFrame) -> dict[str, tuple[float, float]]:

@@ -22,7 +22,7 @@ from cohortlab.functions.clean import (
     smoothed_reciprocal,
 )
 from cohortlab.functions.timeparse import parse_local_time, seconds_between
-from cohortlab.operators.quantiles import cap_columns, fences_by_column, tukey_fences
+from cohortlab.operators.quantiles import bounds_of, cap_columns, fence_rows
 from cohortlab.plans.sqltext import sql_bin, sql_num, sql_season, sql_time
 from cohortlab.sources.readers import absent_columns, profile_table, read_named, table_path
 from cohortlab.sources.schemas import LANDINGS_EXPECTED, RAT_WATCH_EXPECTED
@@ -275,8 +275,7 @@ def cap_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Delay and seconds after arrival clipped to their whole-table Tukey fences."""
     df = _landings(spark, folder).select("row_id", "bat_landing_to_food", "seconds_after_rat_arrival")
     cols = ["bat_landing_to_food", "seconds_after_rat_arrival"]
-    fences = fences_by_column(tukey_fences(df, cols, count_capped=False))
-    capped = cap_columns(df, fences, cols)
+    capped = cap_columns(df, bounds_of(fence_rows(df, cols)), cols)
     return capped.select(
         "row_id",
         as_double("bat_landing_to_food").alias("delay_capped"),

@@ -21,7 +21,7 @@ from cohortlab.functions.clean import (
 )
 from cohortlab.functions.timeparse import parse_local_time
 from cohortlab.operators.asof import nearest_bucket_join
-from cohortlab.operators.quantiles import cap_columns, fences_by_column, tukey_fences
+from cohortlab.operators.quantiles import bounds_of, cap_columns, fence_rows, fences_frame, tukey_fences
 from cohortlab.operators.rollup import rollup_typed, typed_watch
 from cohortlab.session import reuse
 from cohortlab.plans.sqltext import study_ctes
@@ -127,9 +127,10 @@ def capped_study(raw_landings: DataFrame, raw_watch: DataFrame) -> tuple[DataFra
 def capped_from_enriched(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(capped table, fences) of an enriched table, which is persisted first."""
     enriched = reuse(enriched)
-    fences = tukey_fences(enriched, CAPPED_MEASURES)
-    capped = cap_columns(enriched, fences_by_column(fences), CAPPED_MEASURES)
-    return capped, fences
+    rows = fence_rows(enriched, CAPPED_MEASURES)
+    capped = cap_columns(enriched, bounds_of(rows), CAPPED_MEASURES)
+    # n_capped is counted only by jobs that read the fences.
+    return capped, fences_frame(enriched, rows)
 
 
 def load_capped(spark: SparkSession, folder: str) -> DataFrame:
