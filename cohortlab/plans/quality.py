@@ -168,7 +168,9 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     grouped count; only (column, reason) pairs that occur have a row.
     """
     landings = read_named(spark, folder, "landings")
-    watch = read_named(spark, folder, "rat_watch").dropDuplicates(["row_id"])
+    # Lines equal in row_id are whole copies, so distinct (row_id, time) pairs
+    # are the distinct lines; a keys-only distinct stays a hash aggregate.
+    watch = read_named(spark, folder, "rat_watch").select("row_id", "time").distinct()
     return _unreadable_counts(landings, "landings", QUARANTINE_TIME_COLUMNS["landings"]).unionByName(
         _unreadable_counts(watch, "rat_watch", QUARANTINE_TIME_COLUMNS["rat_watch"])
     )

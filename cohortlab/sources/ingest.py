@@ -52,7 +52,8 @@ def ingest_rat_watch_to(spark: SparkSession, source: str, out_dir: str) -> DataF
     typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
     stored = spark.read.parquet(f"{out_dir}/typed")
     bad_ids = stored.where(F.col("time_dt").isNull()).select("row_id")
-    raw.dropDuplicates(["row_id"]).join(bad_ids, on="row_id", how="left_semi").write.mode(
+    # Only the few unreadable lines are de-replayed, after the semi-join.
+    raw.join(bad_ids, on="row_id", how="left_semi").dropDuplicates(["row_id"]).write.mode(
         "errorifexists"
     ).parquet(f"{out_dir}/quarantine")
     return stored
