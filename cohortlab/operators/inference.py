@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double
 from cohortlab.functions.distributions import chi2_sf_col, f_sf_col, mann_whitney_p_col
-from cohortlab.operators.ranking import join_on_keys, rank_table
+from cohortlab.operators.ranking import join_on_keys, ordered_prefix, rank_table
 from cohortlab.session import reuse
 
 
@@ -124,11 +124,14 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
     x = df.select(*by, F.col(group).alias("_g"), as_double(value).alias("_x")).where(
         F.col("_x").isNotNull() & F.col("_g").isNotNull()
     )
-    sizes = x.groupBy(*by, "_g").agg(F.count(F.lit(1)).alias("_ni")).where(F.col("_ni") >= min_n)
-    sizes = reuse(sizes)
-    kept = join_on_keys(x, sizes.select(*by, "_g"), [*by, "_g"])
-    per_value = kept.groupBy(*by, "_g", "_x").agg(F.count(F.lit(1)).alias("_c"))
-    ranks = rank_table(kept, "_x", by).select(*by, "_x", "t", "midrank")
+    # The input is read once: every later step works on (group, value) counts.
+    counts = reuse(x.groupBy(*by, "_g", "_x").agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counts.groupBy(*by, "_g").agg(F.sum("_c").alias("_ni")).where(F.col("_ni") >= min_n)
+    per_value = join_on_keys(counts, sizes.select(*by, "_g"), [*by, "_g"])
+    distinct = per_value.groupBy(*by, "_x").agg(F.sum("_c").alias("t"))
+    ranks = ordered_prefix(distinct, ["_x"], "t", by).select(
+        *by, "_x", "t", (F.col("_before") + (F.col("t") + F.lit(1)) / F.lit(2.0)).alias("midrank")
+    )
     t = F.col("t").cast("double")
     ties = ranks.groupBy(*by).agg(F.sum(t * t * t - t).alias("_ties"), F.sum("t").alias("n"))
     rank_sums = join_on_keys(per_value, ranks.select(*by, "_x", "midrank"), [*by, "_x"]).groupBy(*by, "_g").agg(
