@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.plans.study import exposure_summary
 from cohortlab.sources.delimited import csv_to_study_folder, read_csv_table
-from cohortlab.sources.schemas import LANDINGS_SCHEMA, RAT_WATCH_SCHEMA
+from cohortlab.sources.schemas import LANDINGS_SCHEMA
 
 # Made-up observer logs for the test. Columns are reordered, ``season`` and
 # ``row_id`` are absent, an extra column is present, and the values include
