@@ -123,3 +123,26 @@ def test_normal_quantile(spark):
     got = [r[0] for r in df.select(normal_quantile(F.col("p"))).collect()]
     for p, g in zip(ps, got):
         assert g == pytest.approx(statistics.NormalDist().inv_cdf(p), abs=1e-9)
+
+
+def test_unreadable_time_reasons(spark):
+    from cohortlab.plans.quality import unreadable_reason
+
+    # Made-up observer entries covering every reason and a few readable forms.
+    cases = [
+        (None, "missing"),
+        ("", "blank"),
+        ("   \t", "blank"),
+        ("n/a", "unknown_layout"),
+        ("??", "unknown_layout"),
+        ("2026/01/05 21:10", "unknown_layout"),
+        ("31/02/2026 21:10", "impossible_time"),
+        ("5/1/2026 25:10", "impossible_time"),
+        ("2026-02-30 21:10:00", "impossible_time"),
+        ("5/1/2026 21:10", None),
+        (" 05/01/2026 21:10:30 ", None),
+        ("2026-01-05 21:10:00", None),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = {r.i: r.reason for r in df.select("i", unreadable_reason("t").alias("reason")).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
