@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted layouts: d/M/yyyy H:mm, d/M/yyyy H:mm:ss (day first, one or two
 # digits for day, month and hour) and yyyy-MM-dd HH:mm:ss.
-DAY_FIRST_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)(?::([0-5]\d))?\s*$"
+DAY_FIRST_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d)(:[0-5]\d)?\s*$"
 ISO_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\s*$"
 
 
@@ -23,19 +23,19 @@ def _epoch() -> Column:
 def parse_local_time(col: Column | str) -> Column:
     """Parse a day-first or ISO local time text; anything else is null.
 
-    A matching text is rewritten to canonical ``yyyy-M-d H:mm[:ss]`` form
-    by one regex replacement and cast to ``TIMESTAMP_NTZ``; the cast
-    rejects times that name no real calendar moment (31 February, hour
-    25). Null stays null.
+    A day-first text is rewritten to canonical ``yyyy-M-d H:mm[:ss]`` form
+    by one regex replacement (the optional seconds group carries its own
+    colon, so an absent group adds nothing); an ISO text is cast as it is,
+    the cast trimming surrounding white space. The cast to
+    ``TIMESTAMP_NTZ`` rejects times that name no real calendar moment (31
+    February, hour 25). Each value costs at most two regex evaluations.
+    Null stays null.
     """
     text = F.col(col) if isinstance(col, str) else col
-    canonical = F.regexp_replace(text, DAY_FIRST_PATTERN, "$3-$2-$1 $4:$5")
-    seconds = F.regexp_extract(text, DAY_FIRST_PATTERN, 6)
-    dmy = F.concat(canonical, F.when(seconds != "", F.concat(F.lit(":"), seconds)).otherwise(F.lit("")))
-    iso = F.regexp_replace(text, ISO_PATTERN, "$1-$2-$3 $4:$5:$6")
+    dmy = F.regexp_replace(text, DAY_FIRST_PATTERN, "$3-$2-$1 $4:$5$6")
     return (
         F.when(text.rlike(DAY_FIRST_PATTERN), dmy.try_cast("timestamp_ntz"))
-        .when(text.rlike(ISO_PATTERN), iso.try_cast("timestamp_ntz"))
+        .when(text.rlike(ISO_PATTERN), text.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 
