@@ -107,7 +107,7 @@ class _Archive:
 
     def member(self, at: int) -> tuple[bytes, int] | None:
         """The decoded record at ``at`` and where it ends, or none if no record starts there."""
-        unpack, out = zlib.decompressobj(31), []
+        unpack, out, head = zlib.decompressobj(31), [], b""
         while not unpack.eof:
             self.load(at, 1)
             part = self.data[at - self.base : at - self.base + FEED]
@@ -115,10 +115,11 @@ class _Archive:
                 out.append(unpack.decompress(part))
             except zlib.error:
                 return None
-            if not part or len(out) == 1 and not out[0].startswith(HEADER):
+            head += out[-1][: len(HEADER) - len(head)]
+            if not part or not HEADER.startswith(head):
                 return None
             at += len(part) - len(unpack.unused_data)
-        return b"".join(out), at
+        return (b"".join(out), at) if head == HEADER else None
 
 
 def read_range(path: str, start: int, end: int) -> Iterator[tuple]:
