@@ -90,7 +90,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     most_repeats: float = 3.0,
     seed: int = 42,
-    rows_per_flight: int = 20_000,
+    rows_per_flight: int = 5_000,
 ) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
