@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm import trigrams
-from cohortlab.session import broadcast_if_small
+from cohortlab.session import broadcast_if_small, materialize
 
 # Candidate rows up to this count are sent to every task (under 100 MB); more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
@@ -80,7 +80,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     an empty table gives an empty result, other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    able = broadcast_if_small(candidates(texts, rules), MOST_BROADCAST)
+    able = broadcast_if_small(materialize(candidates(texts, rules)), MOST_BROADCAST)
     rows = texts.join(able, "doc_id", "left")
     none = F.array().cast(SPANS)
     spans = []

@@ -73,9 +73,9 @@ def vocabulary(queries: list[list[Clause]]) -> list[str]:
 
 def postings(docs: DataFrame, grams: list[str]) -> DataFrame:
     """The inverted index: a ``gram, doc_id`` row for each of ``grams`` in each text."""
-    text = F.lower("text")
-    held = F.filter(F.array(*map(F.lit, grams)), lambda gram: F.contains(text, gram))
-    return docs.select("doc_id", F.explode(held).alias("gram"))
+    lower = docs.select("doc_id", F.lower("text").alias("text"))
+    held = F.filter(F.array(*map(F.lit, grams)), lambda gram: F.contains(F.col("text"), gram))
+    return lower.select("doc_id", F.explode(held).alias("gram"))
 
 
 def matches(grams: Column, clauses: list[Clause]) -> Column:
