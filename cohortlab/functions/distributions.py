@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -20,103 +22,53 @@ from pyspark.sql import functions as F
 # so workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _gamma_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(10_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_upper(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_fraction(a, x)
+# Gauss-Legendre nodes and weights for one panel of an integral.
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
 
 
 def chi2_sf(x: float, dof: float) -> float:
-    """Upper tail of the chi-square distribution."""
-    return gamma_upper(dof / 2.0, x / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_regularized(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
+    """Upper tail of the chi-square distribution with whole degrees of freedom.
+
+    The tail is a finite sum of Poisson-like terms; for odd degrees it begins
+    with a normal tail and the terms lie at half steps.
+    """
     if x <= 0:
-        return 0.0
-    if x >= 1:
         return 1.0
-    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    half, odd = x / 2.0, int(dof) % 2
+    steps = (k + odd / 2.0 for k in range(int(dof) // 2))
+    terms = [math.exp(s * math.log(half) - half - math.lgamma(s + 1.0)) for s in steps]
+    return min(1.0, math.fsum([math.erfc(math.sqrt(half)) if odd else 0.0, *terms]))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
-    """Upper tail of the F(d1, d2) distribution."""
+    """Upper tail of the F(d1, d2) distribution, for d1 of 1 or more.
+
+    With F = (d2 / d1) tan(t)^2, the angle t has a density proportional to
+    sin(t)^(d1 - 1) cos(t)^(d2 - 1). The tail is the share of its integral
+    above the angle of ``f``, so no normalising constant is needed.
+    """
     if f <= 0:
         return 1.0
-    return beta_regularized(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    width = 0.5 / math.sqrt(d1 + d2)
+    peak = math.atan(math.sqrt((d1 - 1.0) / max(d2 - 1.0, 1e-9)))
+
+    def log_density(t: np.ndarray) -> np.ndarray:
+        return (d1 - 1.0) * np.log(np.sin(t)) + (d2 - 1.0) * np.log(np.cos(t))
+
+    top = float(log_density(np.array([max(peak, 1e-12)]))[0]) if d2 > 1 else 0.0
+
+    def mass(low: float, high: float) -> float:
+        edges = np.linspace(low, high, max(2, math.ceil((high - low) / width) + 1))
+        half = np.diff(edges)[:, None] / 2.0
+        t = edges[:-1, None] + half * (1.0 + _NODES)
+        return float((np.exp(log_density(t) - top) * _WEIGHTS * half).sum())
+
+    end = math.pi / 2.0
+    cut = math.atan(math.sqrt(f * d1 / d2))
+    reach = 80.0 * width  # beyond it the density is below any double
+    above = mass(cut, min(end, max(cut, peak) + reach))
+    below = mass(max(0.0, min(cut, peak) - reach), cut)
+    return above / (above + below)
 
 
 def normal_two_sided(z: float) -> float:
@@ -124,39 +76,56 @@ def normal_two_sided(z: float) -> float:
     return math.erfc(z / math.sqrt(2.0))
 
 
-# Largest m * n for which the exact null distribution of U is tabulated.
-EXACT_U_LIMIT = 20_000_000
+@lru_cache(maxsize=None)
+def _period(m: int) -> tuple[int, list[int]]:
+    """L and N(q) with 1 / ((1 - q)(1 - q)(1 - q^2)...(1 - q^m)) = N(q) / (1 - q^L)^(m + 1)."""
+    length = math.lcm(*range(1, m + 1))
+    top = [1]
+    for part in (1, *range(1, m + 1)):
+        longer = [0] * (len(top) + length - part)
+        for start in range(0, length, part):
+            for i, c in enumerate(top):
+                longer[start + i] += c
+        top = longer
+    return length, top
+
+
+def _partitions_up_to(total: int, m: int) -> int:
+    """How many partitions into parts of at most m have a sum of at most ``total``."""
+    length, top = _period(m)
+    at = range(total % length, min(total, len(top) - 1) + 1, length)
+    return sum(top[t] * math.comb((total - t) // length + m, m) for t in at)
 
 
 def mann_whitney_exact_p(u: float, n1: int, n2: int) -> float:
     """Two-sided exact p of U without ties: 2 P(U <= min(u, n1 n2 - u)), capped at 1.
 
-    The counts of arrangements by U are the coefficients of the Gaussian
-    binomial [n1 + n2 choose m]_q, built as a product of m factors
-    (1 - q^(n + i)) / (1 - q^i) truncated at the needed degree.
+    Arrangements by U are the coefficients of the Gaussian binomial, a quotient
+    of m factors each. Its numerator is expanded over subsets of the factors and
+    the rest has a closed form, all in whole numbers, so the size of the larger
+    cohort doesn't matter.
     """
     m, n = min(n1, n2), max(n1, n2)
-    k = int(math.floor(min(u, n1 * n2 - u) + 1e-9))
-    coef = np.zeros(k + 1)
-    coef[0] = 1.0
-    for i in range(1, m + 1):
-        for r in range(min(i, k + 1)):
-            coef[r::i] = np.cumsum(coef[r::i])
-        s = n + i
-        if s <= k:
-            coef[s:] -= coef[: k + 1 - s].copy()
-    total = math.comb(m + n, m)
-    return min(1.0, 2.0 * float(coef.sum()) / float(total))
+    k = math.floor(min(u, n1 * n2 - u) + 1e-9)
+    count = 0
+    for size in range(m + 1):
+        for chosen in combinations(range(n + 1, n + m + 1), size):
+            if sum(chosen) <= k:
+                count += (-1) ** size * _partitions_up_to(k - sum(chosen), m)
+    return min(1.0, 2 * count / math.comb(m + n, m))
 
 
 def mann_whitney_p(u: float, n1: int, n0: int, tie_sum: float, max_tie: int) -> tuple[float | None, str]:
-    """(p, method) for U of the first cohort; exact for small, tie-free samples."""
-    if min(n1, n0) <= 8 and max_tie <= 1 and n1 * n0 <= EXACT_U_LIMIT:
+    """(p, method) for U of the first cohort; exact without ties if one cohort has at most 8 rows.
+
+    If all values are equal, the cohorts don't differ and p is 1.
+    """
+    if min(n1, n0) <= 8 and max_tie <= 1:
         return mann_whitney_exact_p(u, n1, n0), "exact"
     big_n = n1 + n0
     var = n1 * n0 / 12.0 * ((big_n + 1) - tie_sum / (big_n * (big_n - 1)))
     if var <= 0:
-        return None, "normal"
+        return 1.0, "normal"
     z = (abs(u - n1 * n0 / 2.0) - 0.5) / math.sqrt(var)
     return min(1.0, normal_two_sided(z)), "normal"
 

@@ -51,7 +51,7 @@ def mann_whitney(df: DataFrame, flag: str, value: str, by: Sequence[str] = (), m
         *by, "n1", "n0", "u",
         F.col("_p.p_value").alias("p_value"),
         F.col("_p.method").alias("method"),
-        (F.lit(2.0) * F.col("u") / (F.col("n1") * F.col("n0")) - F.lit(1.0)).alias("delta"),
+        (F.lit(2.0) * F.col("u") / (n1 * F.col("n0").cast("double")) - F.lit(1.0)).alias("delta"),
     )
 
 

@@ -26,7 +26,6 @@ from cohortlab.operators.ranking import join_on_keys, ordered_prefix
 from cohortlab.session import reuse
 
 DEFAULT_ACCURACY = 10_000
-MAX_GROUP_TABLE = 1_000_000
 # Groups whose sketches and answers are small enough to hold on the driver.
 MAX_COLLECTED_GROUPS = 10_000
 # Largest proven band table (rows) ranked on the driver instead of in Spark.

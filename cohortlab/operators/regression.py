@@ -60,6 +60,7 @@ class SegmentModel:
     n_rows: int
     n_test: int
     candidates: list[str]
+    known: list[str] = field(default_factory=list)
     kept: list[str] = field(default_factory=list)
     medians: dict[str, float] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
@@ -90,9 +91,10 @@ class RegressionStudy:
     None for a single overall model (whose design includes season dummies).
     """
 
-    def __init__(self, study: DataFrame, segment: str | None = None, seed: int = 42, min_rows: int = MIN_ROWS):
+    def __init__(self, study: DataFrame, segment: str | None = None, seed: int = 42, min_rows: int = MIN_ROWS, targets=TARGETS):
         self.spark: SparkSession = study.sparkSession
         self.seed = seed
+        self.targets = targets
         seg = F.col(segment).cast("string") if segment else F.lit("overall")
         base = study.select("*", seg.alias("_seg")).where(F.col("_seg").isNotNull())
         self.base = reuse(base)
@@ -103,11 +105,11 @@ class RegressionStudy:
     # -- design -----------------------------------------------------------
     def _choose_targets(self, min_rows: int) -> dict[str, SegmentModel]:
         counts = self.base.groupBy("_seg").agg(
-            *[F.count(target_value(col, log)).alias(name) for name, col, log in TARGETS]
+            *[F.count(target_value(col, log)).alias(name) for name, col, log in self.targets]
         ).collect()
         models = {}
         for r in counts:
-            for name, col, log in TARGETS:
+            for name, col, log in self.targets:
                 n = r[name]
                 if n >= min_rows:
                     models[r["_seg"]] = SegmentModel(r["_seg"], name, log, n, holdout_size(n), list(CANDIDATES))
@@ -117,18 +119,20 @@ class RegressionStudy:
     def _season_levels(self, with_dummies: bool) -> list[str]:
         if not with_dummies:
             return []
-        levels = sorted(
-            r[0] for r in self.base.select("season_label").where(F.col("season_label").isNotNull()).distinct().collect()
-        )
+        # Only rows with a target count: a season without any would leave the rest collinear.
+        rows = self.base.where(self._label().isNotNull() & F.col("season_label").isNotNull())
+        levels = sorted(r[0] for r in rows.select("season_label").distinct().collect())
         return levels[1:] if len(levels) >= 2 else []
 
+    def _label(self) -> Column:
+        """Each row's target value under its segment's model, or null."""
+        columns = {name: col for name, col, _ in self.targets}
+        values = {s: target_value(columns[m.target], m.log_target) for s, m in self.models.items()}
+        return _seg_when(F.col("_seg"), values, F.lit(None).cast("double"))
+
     def _build_design(self) -> None:
         seg = F.col("_seg")
-        label = _seg_when(
-            seg,
-            {s: target_value(dict((n, c) for n, c, _ in TARGETS)[m.target], m.log_target) for s, m in self.models.items()},
-            F.lit(None).cast("double"),
-        )
+        label = self._label()
         dummy_cols = [
             F.when(F.col("season_label") == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"season_{lv}")
             for lv in self.dummies
@@ -174,6 +178,7 @@ class RegressionStudy:
             m = self.models.get(r["_seg"])
             if m is None:
                 continue
+            m.known = [c for c in m.candidates if r[f"n__{c}"] > 0]
             m.kept = [
                 c for c in m.candidates if r[f"n__{c}"] > 0 and r[f"hi__{c}"] > r[f"lo__{c}"]
             ]

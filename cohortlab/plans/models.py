@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.clean import log1p_target
 from cohortlab.functions.distributions import normal_quantile
 from cohortlab.operators.ranking import at_or_below_cut, positions, sample_key, smallest_k_cut
-from cohortlab.operators.regression import CANDIDATES, INTERCEPT_ONLY, RegressionStudy, holdout_size
+from cohortlab.operators.regression import CANDIDATES, INTERCEPT_ONLY, TARGETS, RegressionStudy, holdout_size
 from cohortlab.plans.study import load_capped
 from cohortlab.sources.readers import read_named
 
@@ -40,9 +40,14 @@ def regression_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return seasonal_models(spark, folder).report()
 
 
+def delay_design(study: DataFrame) -> RegressionStudy:
+    """The design of log delay over all rows that have one, however few."""
+    return RegressionStudy(study, segment=None, min_rows=1, targets=TARGETS[:1])
+
+
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Target and cleaned, imputed, non-constant features of each target row."""
-    model = RegressionStudy(load_capped(spark, folder), segment=None)
+    model = delay_design(load_capped(spark, folder))
     m = model.models.get("overall")
     kept = m.kept if m else []
     return model.filled.select("row_id", "label", *kept)
@@ -50,7 +55,7 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_constant_features(spark: SparkSession, folder: str) -> DataFrame:
     """Which candidate features survive imputation, by name and position."""
-    model = RegressionStudy(load_capped(spark, folder), segment=None)
+    model = delay_design(load_capped(spark, folder))
     m = model.models.get("overall")
     kept = set(m.kept) if m else set()
     rows = [(c, i + 1, c in kept) for i, c in enumerate(model.all_features)]
@@ -59,9 +64,11 @@ def drop_constant_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_median_features(spark: SparkSession, folder: str) -> DataFrame:
     """Median-filled values of the continuous features over target rows."""
-    model = RegressionStudy(load_capped(spark, folder), segment=None)
+    model = delay_design(load_capped(spark, folder))
     m = model.models.get("overall")
-    feats = [c for c in IMPUTED if m and m.medians.get(c) is not None]
+    feats = [c for c in IMPUTED if m and c in m.known]
+    if not feats:
+        return spark.createDataFrame([], "row_id long, feature string, value double")
     return model.filled.select(
         "row_id",
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in feats])).alias("f"),

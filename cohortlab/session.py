@@ -9,6 +9,7 @@ an executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.match(r"local($|\[)", sc.master):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster"
             )

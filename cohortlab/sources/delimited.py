@@ -36,6 +36,9 @@ MISSING_TOKENS = [
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     """Cast a text field to ``data_type``; unreadable text becomes null.
 
@@ -46,11 +49,14 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, _INTEGRAL):
-        number = F.trim(value).try_cast("double")
+        number = F.when(F.trim(value).rlike(NUMBER), F.trim(value)).try_cast("double")
         whole = F.when(number == F.floor(number), number)
         return whole.try_cast(data_type)
     if isinstance(data_type, T.DateType):
         return F.coalesce(F.trim(value).try_cast("date"), F.try_to_date(F.trim(value), "d/M/yyyy"))
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        # A cast alone would take a type suffix, as in 12d, for part of the number.
+        value = F.when(F.trim(value).rlike(NUMBER), value)
     return F.trim(value).try_cast(data_type)
 
 
@@ -58,13 +64,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, key: st
     """Read a headed CSV onto ``schema`` by column name.
 
     Absent schema columns become typed nulls and are logged; the key, when
-    absent, is assigned from the scan. Extra columns are dropped.
+    absent, is assigned from the scan. Extra columns are dropped. Quoted fields
+    may hold line breaks, so each file is read by one task: split very large
+    logs into several files.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(path)
     )
     present = set(raw.columns)

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.timeparse import parse_local_time
 from cohortlab.operators.rollup import typed_watch
 from cohortlab.sources.readers import absent_columns, read_table, table_path
 from cohortlab.sources.schemas import LANDINGS_EXPECTED, LANDINGS_SCHEMA, RAT_WATCH_EXPECTED, RAT_WATCH_SCHEMA
@@ -37,8 +38,7 @@ def ingest_landings_to(spark: SparkSession, source: str, out_dir: str) -> DataFr
     typed = typed_landings(raw).select(*INGESTED_LANDINGS_COLUMNS)
     typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
     stored = spark.read.parquet(f"{out_dir}/typed")
-    bad_ids = stored.where(F.col("start_dt").isNull()).select("row_id")
-    raw.join(bad_ids, on="row_id", how="left_semi").write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    raw.where(parse_local_time("start_time").isNull()).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return stored
 
 
@@ -51,11 +51,9 @@ def ingest_rat_watch_to(spark: SparkSession, source: str, out_dir: str) -> DataF
     typed = typed_watch(raw)
     typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
     stored = spark.read.parquet(f"{out_dir}/typed")
-    bad_ids = stored.where(F.col("time_dt").isNull()).select("row_id")
-    # Only the few unreadable lines are de-replayed, after the semi-join.
-    raw.join(bad_ids, on="row_id", how="left_semi").dropDuplicates(["row_id"]).write.mode(
-        "errorifexists"
-    ).parquet(f"{out_dir}/quarantine")
+    # Only the few unreadable lines are de-replayed.
+    unread = raw.where(parse_local_time("time").isNull()).dropDuplicates(["row_id"])
+    unread.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return stored
 
 

@@ -104,6 +104,6 @@ def profile_table(df: DataFrame, expected: list[str], present: list[str]) -> Dat
             F.col("p.present").alias("present"),
             F.col("n_rows"),
             F.col("p.n_null").alias("n_null"),
-            (F.col("p.n_null") / F.col("n_rows")).alias("null_share"),
+            F.try_divide("p.n_null", "n_rows").alias("null_share"),
         )
     )
