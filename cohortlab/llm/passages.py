@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import anchors
 from cohortlab.llm.arrays import Substrings, joined, row_slices
-from cohortlab.session import materialize, work_dir
+from cohortlab.session import broadcast_if_small, materialize, work_dir
 
 # Text of repeated anchors that one task sorts at a time.
 SHARD_BYTES = 2_000_000
+# Keys or spans up to this count are sent to every task (about 100 MB); more are joined by a shuffle.
+MOST_BROADCAST = 3_000_000
 RUN = ["content", "anchor", "doc_id", "first", "last"]
 RUN_SCHEMA = ", ".join(f"{c} long" for c in RUN)
 SPANS = "doc_id long, begin long, end long"
@@ -104,6 +106,7 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
     several = earliest.groupBy("anchor").agg(F.count("*").alias("runs"), size.alias("size")).where("runs > 1")
     wanted = materialize(earliest.join(several, "anchor").select("anchor", "doc_id", "first", "last", "size"))
     total = wanted.agg(size).first()[0] or 0
+    few = wanted.count() <= MOST_BROADCAST
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "size")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,7 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
                 rest = [pa.repeat(pa.scalar(x, pa.int64()), len(at)) for x in (anchor, doc)]
                 yield pa.record_batch([pa.array(content.view(np.int64)), *rest, pa.array(at), pa.array(at)], RUN)
 
-    parts = docs.join(by_doc, "doc_id").select("doc_id", "text", "runs")
+    parts = docs.join(F.broadcast(by_doc) if few else by_doc, "doc_id").select("doc_id", "text", "runs")
     parts = parts.mapInArrow(cut, "anchor long, size long, doc_id long, first long, bytes binary")
     shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(total / shard_bytes) or 1))
     sorted_spans = parts.where(F.col("size") <= shard_bytes).groupBy(shard.alias("shard")).applyInPandas(compare, SPANS)
@@ -153,6 +156,25 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
     return sorted_spans.unionByName(_later(strings, _earliest(strings), length))
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """``doc_id, spans``: each document's spans in order, joined where they touch."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for spans in batch.column(1).to_pylist():
+                begins, ends = np.array(sorted((s["begin"], s["end"]) for s in spans)).T
+                ends = np.maximum.accumulate(ends)
+                new = np.append(True, begins[1:] > ends[:-1])
+                last = np.append(new[1:], True)
+                out.append([{"begin": b, "end": e} for b, e in zip(begins[new].tolist(), ends[last].tolist())])
+            kind = pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))
+            yield pa.record_batch([batch.column(0), pa.array(out, kind)], ["doc_id", "spans"])
+
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    return listed.mapInArrow(merge, "doc_id long, spans array<struct<begin:long,end:long>>")
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document.
 
@@ -167,24 +189,26 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     stored = work_dir(spark, "runs")
     _runs(docs, length).write.parquet(stored)
     runs = spark.read.parquet(stored)
+    # Most anchors occur once in the corpus; their runs need no further look.
+    repeated = materialize(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+    runs = runs.join(broadcast_if_small(repeated, MOST_BROADCAST), "anchor", "left_semi")
     earliest = _earliest(runs)
     spans = _later(runs, earliest, length).unionByName(_agreeing(docs, earliest, length, shard_bytes))
-    spans = materialize(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans")))
+    spans = materialize(_merged(spans))
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MOST_BROADCAST
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                raw, kept, at, cuts = text.encode(), [], 0, 0
+                raw, kept, at = text.encode(), [], 0
                 for span in spans or ():
-                    if span["begin"] > at or not cuts:
-                        kept.append(raw[at : span["begin"]])
-                        cuts += 1
-                    at = max(at, span["end"])
+                    kept.append(raw[at : span["begin"]])
+                    at = span["end"]
                 left = b"".join([*kept, raw[at:]])
-                rows.append((doc, len(raw), len(raw) - len(left), cuts, left))
+                rows.append((doc, len(raw), len(raw) - len(left), len(kept), left))
             if rows:
                 yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    rows = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    rows = docs.join(F.broadcast(spans) if few else spans, "doc_id", "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
