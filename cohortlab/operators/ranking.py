@@ -67,7 +67,7 @@ def ordered_prefix(
 
     ``order`` must be unique within each group. ``weight`` defaults to 1,
     which makes ``out`` the 0-based position. ``size_hint`` is a proven
-    upper bound on the row count; without it the input is persisted and
+    upper bound on the row count; without it the input is written and
     counted to choose between one window per group and the range path.
     """
     by = list(by)

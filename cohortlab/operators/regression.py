@@ -97,7 +97,7 @@ class RegressionStudy:
         self.targets = targets
         seg = F.col(segment).cast("string") if segment else F.lit("overall")
         base = study.select("*", seg.alias("_seg")).where(F.col("_seg").isNotNull())
-        self.base = reuse(base)
+        self.base = base
         self.models = self._choose_targets(min_rows)
         self.dummies = self._season_levels(segment is None)
         self._build_design()

@@ -22,7 +22,7 @@ BINARY = ["risk_bin", "reward_bin"]
 
 def mann_whitney_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Mann-Whitney and Cliff's delta of raw delay, inside vs outside the rodent interval."""
-    x = exposed_landings(spark, folder).select("rat_present", as_double("bat_landing_to_food").alias("d"))
+    x = reuse(exposed_landings(spark, folder).select("rat_present", as_double("bat_landing_to_food").alias("d")))
     test = mann_whitney(x, "rat_present", "d")
     med = exact_quantiles(x, "d", [0.5], by=["rat_present"])
     meds = med.agg(
@@ -102,12 +102,12 @@ def season_tests_frame(capped: DataFrame) -> DataFrame:
 
 def exposure_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Exposed vs unexposed landings on the capped study table."""
-    return exposure_tests_frame(reuse(load_capped(spark, folder)))
+    return exposure_tests_frame(load_capped(spark, folder))
 
 
 def season_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Seasons compared on the capped study table."""
-    return season_tests_frame(reuse(load_capped(spark, folder)))
+    return season_tests_frame(load_capped(spark, folder))
 
 
 def battery_frame(capped: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def battery_frame(capped: DataFrame) -> DataFrame:
 
 def hypothesis_battery(spark: SparkSession, folder: str) -> DataFrame:
     """All of the study's tests on the capped study table, one row per test."""
-    return battery_frame(reuse(load_capped(spark, folder)))
+    return battery_frame(load_capped(spark, folder))
 
 
 def exposure_effect_within_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,4 +159,4 @@ def night_bin_tests_frame(capped: DataFrame) -> DataFrame:
 
 def delay_by_night_bin_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Does capped delay change through the night? Overall and within each season."""
-    return night_bin_tests_frame(reuse(load_capped(spark, folder)))
+    return night_bin_tests_frame(load_capped(spark, folder))

@@ -7,22 +7,44 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import month_to_season, normalize_season_label
 from cohortlab.functions.timeparse import DAY_FIRST_PATTERN, ISO_PATTERN, parse_local_time
+from cohortlab.operators.ranking import join_on_keys
 from cohortlab.plans.sqltext import DAY_FIRST_SQL_PATTERN, ISO_SQL_PATTERN, sql_season, sql_time
+from cohortlab.session import broadcast_if_small, reuse
 from cohortlab.sources.readers import read_named
 from cohortlab.sources.schemas import LANDINGS_EXPECTED
 
 
+# Content hashes seen twice are sent to every task up to this count (about 50 MB).
+MAX_REPEATED_HASHES = 2_000_000
+# Whole contents are wider than hashes, so fewer are sent.
+MAX_REPEATED_GROUPS = 200_000
+
+
+def _repeated(raw: DataFrame, content: list[str]) -> DataFrame:
+    """Landings whose content hash ``_hash`` occurs more than once, written once.
+
+    Few landings have a copy, so only their full content goes on to be
+    compared; counting 64-bit hashes combines copies before the shuffle.
+    """
+    hashed = raw.select("row_id", *content, F.xxhash64(*content).alias("_hash"))
+    twice = reuse(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    return reuse(hashed.join(broadcast_if_small(twice, MAX_REPEATED_HASHES), "_hash", "left_semi"))
+
+
+def _content(raw: DataFrame) -> list[str]:
+    return [c for c in LANDINGS_EXPECTED if c in raw.columns]
+
+
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of landings identical in every column but ``row_id``.
 
-    Grouping treats null as equal to null and NaN as equal to NaN. The
-    groupBy combines partial results map-side, so a group of copies that
-    holds many rows is counted without moving them; only the listed
-    ``other_row_ids`` of a group end up together, as the report requires.
+    Grouping treats null as equal to null and NaN as equal to NaN. The ids
+    of a group end up together in ``other_row_ids``; ``duplicate_rows`` lists
+    the same copies one per row, for groups of any size.
     """
     raw = read_named(spark, folder, "landings")
-    content = [c for c in LANDINGS_EXPECTED if c in raw.columns]
-    groups = raw.groupBy(*content).agg(
+    content = _content(raw)
+    groups = _repeated(raw, content).groupBy(*content).agg(
         F.count(F.lit(1)).alias("n_copies"),
         F.min("row_id").alias("first_row_id"),
         F.collect_list("row_id").alias("_ids"),
@@ -42,6 +64,32 @@ GROUP BY {", ".join(LANDINGS_EXPECTED)}
 HAVING count(*) >= 2"""
 
 
+def repeated_rows(raw: DataFrame) -> DataFrame:
+    """``first_row_id, row_id`` for every landing that copies an earlier one.
+
+    Null equals null and NaN equals NaN. The first id of each group is found
+    by a combined aggregate and joined back to the copies, so no group is
+    gathered in one place; adaptive execution splits a very large one.
+    """
+    content = _content(raw)
+    rows = _repeated(raw, content)
+    first = rows.groupBy("_hash", *content).agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("_n"))
+    first = reuse(first.where("_n > 1").drop("_n"))
+    found = join_on_keys(rows, broadcast_if_small(first, MAX_REPEATED_GROUPS), ["_hash", *content])
+    return found.where("row_id != first_row_id").select("first_row_id", "row_id")
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copied landing with the id of the first landing it equals."""
+    return repeated_rows(read_named(spark, folder, "landings"))
+
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT first_row_id, row_id
+FROM (SELECT row_id, min(row_id) OVER (PARTITION BY {", ".join(LANDINGS_EXPECTED)}) AS first_row_id FROM landings)
+WHERE row_id <> first_row_id"""
+
+
 def season_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Observers' season labels against the month's season, with counts."""
     raw = read_named(spark, folder, "landings")

@@ -2,7 +2,8 @@
 
 The results table holds numbers only, in long form
 ``(section, subject, statistic, value)``: fences, test results, fit
-metrics, top coefficients and cohort sizes.
+metrics, top coefficients and the cohort summaries: sizes, medians, means
+with intervals, box-plot numbers, time-of-night counts and correlations.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators.describe import value_counts
+from cohortlab.operators.describe import correlation_matrix, mean_ci, value_counts
 from cohortlab.operators.regression import RegressionStudy
 from cohortlab.plans.comparisons import battery_frame
 from cohortlab.plans.models import top_coefficients_frame
 from cohortlab.plans.study import STUDY_COLUMNS, capped_from_enriched, capped_study, enrich_typed
-from cohortlab.session import reuse, work_dir
+from cohortlab.plans.summaries import CORRELATED, box_stats_frame, median_delay_frame, night_bin_frame
+from cohortlab.session import work_dir
 from cohortlab.sources.ingest import ingest_landings_to, ingest_rat_watch_to
 from cohortlab.sources.readers import read_named, table_path
 
@@ -30,6 +32,24 @@ def _long(df: DataFrame, section: str, subject: F.Column, stats: list[str]) -> D
     ).select("section", "subject", "x.statistic", "x.value")
 
 
+def summary_rows(capped: DataFrame) -> list[DataFrame]:
+    """The cohort summaries of a capped study table, each in long form.
+
+    Subjects join their keys by colons; ``all`` stands for all seasons.
+    """
+    season = F.coalesce("season_label", F.lit("all"))
+    means = mean_ci(capped, ["rat_present"], {"risk": "risk_bin", "reward": "reward_bin"})
+    quartiles = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
+    return [
+        _long(value_counts(capped, "rat_present"), "cohort_sizes", F.col("rat_present"), ["n", "share"]),
+        _long(median_delay_frame(capped), "median_delay", F.col("rat_present"), ["n", "median_delay"]),
+        _long(means, "means", F.concat_ws(":", "metric", "rat_present"), ["n", "mean", "se", "half_width"]),
+        _long(box_stats_frame(capped), "delay_box", F.concat_ws(":", season, "rat_present"), quartiles),
+        _long(night_bin_frame(capped), "night_bins", F.concat_ws(":", "season_label", "night_bin"), ["n"]),
+        _long(correlation_matrix(capped, CORRELATED), "correlations", F.concat_ws(":", "col_a", "col_b"), ["n", "r"]),
+    ]
+
+
 def results_table(capped: DataFrame, fences: DataFrame, seed: int = 42) -> DataFrame:
     """Collect the study's numbers from the capped table into one long table."""
     parts = [
@@ -40,7 +60,7 @@ def results_table(capped: DataFrame, fences: DataFrame, seed: int = 42) -> DataF
             F.concat_ws(":", "family", "metric", "test"),
             ["n", "statistic", "p_value", "effect", "dof"],
         ),
-        _long(value_counts(capped, "rat_present"), "cohort_sizes", F.col("rat_present"), ["n", "share"]),
+        *summary_rows(capped),
     ]
     overall = RegressionStudy(capped, None, seed).fit()
     seasonal = RegressionStudy(capped, "season_label", seed).fit()
@@ -68,7 +88,7 @@ def results_table(capped: DataFrame, fences: DataFrame, seed: int = 42) -> DataF
 def study_results_table(spark: SparkSession, folder: str) -> DataFrame:
     """The study's results table computed from the raw tables."""
     capped, fences = capped_study(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch"))
-    return results_table(reuse(capped), fences)
+    return results_table(capped, fences)
 
 
 def run_study(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:

@@ -116,8 +116,8 @@ def enrich_typed(typed_l: DataFrame, typed_w: DataFrame, season_source: str = "m
 def capped_study(raw_landings: DataFrame, raw_watch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(capped enriched landings, fences with counts outside them).
 
-    The enriched table is persisted once so the fence passes and the
-    capping projection do not recompute the join. Efficiency comes from the
+    The enriched table is written once; the fence passes and the capping
+    projection read the columns they need from it. Efficiency comes from the
     uncapped delay and is capped on its own. Fences use every row, so test
     rows of a later split influence them, as in the study's design.
     """
@@ -125,7 +125,7 @@ def capped_study(raw_landings: DataFrame, raw_watch: DataFrame) -> tuple[DataFra
 
 
 def capped_from_enriched(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(capped table, fences) of an enriched table, which is persisted first."""
+    """(capped table, fences) of an enriched table, which is written first."""
     enriched = reuse(enriched)
     rows = fence_rows(enriched, CAPPED_MEASURES)
     capped = cap_columns(enriched, bounds_of(rows), CAPPED_MEASURES)

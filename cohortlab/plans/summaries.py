@@ -82,7 +82,12 @@ FROM landings"""
 
 def median_delay_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Interpolated median of capped delay per exposure cohort."""
-    q = exact_quantiles(load_capped(spark, folder), "bat_landing_to_food", [0.5], by=["rat_present"])
+    return median_delay_frame(load_capped(spark, folder))
+
+
+def median_delay_frame(capped: DataFrame) -> DataFrame:
+    """``median_delay_by_exposure`` of a capped study table."""
+    q = exact_quantiles(capped, "bat_landing_to_food", [0.5], by=["rat_present"])
     return q.select("rat_present", "n", F.col("value").alias("median_delay"))
 
 
@@ -155,7 +160,11 @@ MEAN_CI_BY_SEASON_EXPOSURE_SQL = _mean_ci_sql("season_label, rat_present", "WHER
 
 def box_stats_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot numbers of capped delay by exposure, and by season and exposure."""
-    capped = load_capped(spark, folder)
+    return box_stats_frame(load_capped(spark, folder))
+
+
+def box_stats_frame(capped: DataFrame) -> DataFrame:
+    """``box_stats_delay`` of a capped study table."""
     both = capped.select(
         "bat_landing_to_food",
         F.explode(
@@ -189,8 +198,13 @@ GROUP BY q.season_label, q.rat_present, q.n, q.q1, q.median, q.q3"""
 def night_bin_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Landings per season and time-of-night bin, zero-filled, with stacked offsets."""
     raw = read_named(spark, folder, "landings")
+    return night_bin_frame(raw.select(month_to_season(F.col("month")).alias("season_label"), "hours_after_sunset"))
+
+
+def night_bin_frame(landings: DataFrame) -> DataFrame:
+    """``night_bin_counts`` of landings with ``season_label`` and ``hours_after_sunset``."""
     label, _ = night_bin(F.col("hours_after_sunset"))
-    x = raw.select(month_to_season(F.col("month")).alias("season_label"), label.alias("night_bin"))
+    x = landings.select("season_label", label.alias("night_bin"))
     return binned_counts(x, "season_label", "night_bin", [(n, o) for n, o, _, _ in NIGHT_BINS])
 
 

@@ -49,14 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def reuse(df: DataFrame) -> DataFrame:
-    """Persist ``df`` (memory, spilling to disk) for several downstream reads.
+    """Write ``df`` once as Parquet for several downstream reads.
 
-    A lost executor's blocks are recomputed from lineage, so this is safe
-    for small and medium intermediate tables that feed more than one job.
+    Later jobs read only the columns they need, a lost executor loses
+    nothing, and no cached blocks stay in the session. The table lies in a
+    fresh folder under the checkpoint root.
     """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_dir(df.sparkSession, "reused")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

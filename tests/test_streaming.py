@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.rollup import watch_rollup
 from cohortlab.sources.readers import read_named
-from cohortlab.streaming.jobs import exposure_counts_stream, run, watch_rollup_stream
+from cohortlab.sources.schemas import LANDINGS_SCHEMA, RAT_WATCH_SCHEMA
+from cohortlab.streaming.jobs import exposure_counts_stream, landing_enrichment_stream, run, watch_rollup_stream
 
 ROLLUP_COLS = ["bucket", "mean_intensity", "mean_food", "sum_rat_minutes", "sum_arrivals", "n_rows"]
 
@@ -54,3 +55,45 @@ def test_exposure_counts_stream_matches_batch(spark, sf0001):
     from cohortlab.functions.clean import binarize
 
     assert got.agg(F.sum("n_risk")).first()[0] == raw.select(F.sum(binarize("risk"))).first()[0]
+
+
+def _made_up_landings(spark):
+    """Landings on both sides of noon, in and out of the rodent interval, and one unreadable start."""
+    known = {"rat_period_start": "30/12/2017 22:30", "rat_period_end": "30/12/2017 23:30", "month": 12}
+    given = [
+        {"row_id": 1, "start_time": "30/12/2017 23:00", "bat_landing_to_food": 4.0, "risk": 1.0, "reward": 1.0},
+        {"row_id": 2, "start_time": "31/12/2017 03:00", "risk": 0.0, "reward": 1.0},
+        {"row_id": 3, "start_time": "31/12/2017 12:00", "risk": 1.0, "reward": 0.0},
+        {"row_id": 4, "start_time": "soon after dusk", "risk": 1.0, "reward": 0.0},
+    ]
+    rows = [tuple((known | r).get(f.name) for f in LANDINGS_SCHEMA) for r in given]
+    return spark.createDataFrame(rows, LANDINGS_SCHEMA)
+
+
+def test_exposure_counts_per_night_around_noon(spark):
+    src, base = tempfile.mkdtemp(prefix="noon-src-"), tempfile.mkdtemp(prefix="noon-out-")
+    _made_up_landings(spark).write.parquet(os.path.join(src, "a"))
+    run(exposure_counts_stream(spark, src + "/*", f"{base}/out", f"{base}/ck"))
+    got = {(str(r.night), r.rat_present): (r.n, r.n_risk, r.n_reward) for r in spark.read.parquet(f"{base}/out/counts").collect()}
+    assert got == {
+        ("2017-12-30", 1): (1, 1, 1),
+        ("2017-12-30", 0): (1, 0, 1),
+        ("2017-12-31", 0): (1, 1, 0),
+        ("None", 0): (1, 1, 0),
+    }
+
+
+def test_landing_enrichment_stream_restarts_with_quarantine(spark):
+    src, base = tempfile.mkdtemp(prefix="enrich-src-"), tempfile.mkdtemp(prefix="enrich-out-")
+    line = {"row_id": 1, "time": "30/12/2017 23:05", "month": 12, "food_availability": 2.0, "rat_minutes": 3.0, "rat_arrival_number": 1}
+    watch = spark.createDataFrame([tuple(line.get(f.name) for f in RAT_WATCH_SCHEMA)], RAT_WATCH_SCHEMA)
+    landings = _made_up_landings(spark)
+    for part, wanted in (("a", "row_id <= 2"), ("b", "row_id > 2")):
+        landings.where(wanted).write.parquet(os.path.join(src, part))
+        run(landing_enrichment_stream(spark, src + "/*", watch, f"{base}/out", f"{base}/ck"))
+    rows = spark.read.parquet(f"{base}/out/enriched").collect()
+    assert sorted(r.row_id for r in rows) == [1, 2, 3, 4]
+    first = next(r for r in rows if r.row_id == 1)
+    assert (first.rat_present, first.efficiency, first.ctx_food, first.ctx_arrivals) == (1, 0.25, 2.0, 1)
+    assert (first.bucket.hour, first.bucket.minute) == (23, 0)
+    assert [r.row_id for r in spark.read.parquet(f"{base}/out/quarantine").collect()] == [4]
