@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.arrays import row_slices
-from cohortlab.llm.tokens import WordEncoder
+from cohortlab.llm.tokens import shared_encoder
 from cohortlab.session import materialize
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -86,7 +86,7 @@ def cut_into_pieces(
     import zlib
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for batch in batches:
             for lo, hi in row_slices(batch.column(1)):
                 keys = batch.column(0)[lo:hi].to_pylist()

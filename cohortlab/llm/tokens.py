@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
+# Latin letters with at most one mark behind them: the vocabulary lowers their case and
+# encodes the mark apart, so "Word," has the ids of "word" and ",".
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)")
 
 
 class WordEncoder:
@@ -20,7 +25,7 @@ class WordEncoder:
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names on each worker.
     """
 
-    def __init__(self, path: str | None = None, most_words: int = 1_000_000):
+    def __init__(self, path: str | None = None, most_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -32,12 +37,29 @@ class WordEncoder:
         self.known: dict[str, int] = {"": 0}
         self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, new: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+    def _add(self, new: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        ends = self.starts[-1] + np.cumsum([len(x) for x in found])
-        self.starts = np.concatenate([self.starts, ends])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known ``parts`` end to end, and where each part begins."""
+        word = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        count = self.starts[word + 1] - self.starts[word]
+        before = np.zeros(len(parts) + 1, np.int64)
+        np.cumsum(count, out=before[1:])
+        return self.ids[np.repeat(self.starts[word] - before[:-1], count) + np.arange(before[-1])], before
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words; plain ones as their lower-case letters and a closing mark."""
+        plain = map(PLAIN.fullmatch, new)
+        parts = [(m[1].lower(), m[2]) if m else (w, "") for w, m in zip(new, plain)]
+        if fresh := list(set(chain.from_iterable(parts)).difference(self.known)):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            self._add(fresh, np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.uint32))
+        left = [(w, pair) for w, pair in zip(new, parts) if w not in self.known]
+        ids, before = self._look_up(list(chain.from_iterable(pair for _, pair in left)))
+        self._add([w for w, _ in left], np.diff(before[::2]), ids)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id``,
@@ -48,11 +70,13 @@ class WordEncoder:
         parts = list(chain.from_iterable(split))
         if new := list(set(parts).difference(self.known)):
             self._learn(new)
-        word = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-        count = self.starts[word + 1] - self.starts[word]
-        before = np.zeros(len(parts) + 1, np.int64)
-        np.cumsum(count, out=before[1:])
-        ids = self.ids[np.repeat(self.starts[word] - before[:-1], count) + np.arange(before[-1])]
+        ids, before = self._look_up(parts)
         ends = before[np.cumsum([len(x) for x in split])]
         bounds = np.append(0, ends + np.arange(1, len(texts) + 1))
         return np.insert(ids, ends, end_id).astype("<u4"), bounds
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str | None = None) -> WordEncoder:
+    """One encoder per Python worker: later tasks know the words of earlier ones."""
+    return WordEncoder(path)
