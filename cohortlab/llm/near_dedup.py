@@ -8,9 +8,10 @@
    classes form a family: similar classes lie in one family.
 3. ``linked`` compares the full sets within a family. It walks from text to
    text and only tests texts not reached so far, so a family of close copies
-   takes about one comparison per text. Larger families are split into blocks
-   that are joined through one shared text; texts that don't reach it are
-   compared with every block.
+   takes about one comparison per text.
+4. Chance matches chain loosely similar texts into families too large for one
+   task. Their links are confirmed inside each bucket instead: members with the
+   bucket's first text, then what is left between members not yet connected.
 """
 
 from __future__ import annotations
@@ -149,6 +150,14 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
+def near_first(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Label 0 for sets at least ``percent`` similar to the first one, else their own place."""
+    size = np.array([len(x) for x in sets])
+    hits = np.concatenate([[0], np.cumsum(np.isin(np.concatenate(sets), sets[0]))])
+    both = np.diff(hits[np.cumsum([0, *size])])
+    return np.where(100 * both >= percent * (size + size[0] - both), 0, np.arange(len(sets)))
+
+
 def _end_to_end(sets: list[np.ndarray], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     parts = [sets[i] for i in which]
     return np.concatenate(parts) if parts else np.zeros(0, np.int64), np.cumsum([0, *map(len, parts)])
@@ -173,6 +182,71 @@ def _families(classes: DataFrame) -> DataFrame:
     return members.join(weights, "family")
 
 
+def _confirmed(texts: DataFrame, placed: DataFrame, width: int, percent: int, block_shingles: int, star: bool = False) -> DataFrame:
+    """Links ``a, b`` from texts to the smallest id they reach in their group.
+
+    ``placed`` has ``id, place, block, size``; a place and block make a group,
+    which one task holds whole. With ``star``, texts are compared with the
+    group's smallest id only.
+    """
+    placed = materialize(placed)
+    total = placed.agg(F.sum("size")).first()[0] or 0
+    cell = F.pmod(F.xxhash64("place", "block"), F.lit(math.ceil(total / block_shingles) or 1))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["place", "block", "id"], ignore_index=True)
+        out = []
+        for _, group in rows.groupby(["place", "block"], sort=False):
+            ids, sets = group["id"].to_numpy(), _sets(group["text"], width)
+            first = ids[near_first(sets, percent) if star else linked(sets, percent)]
+            out.append(pd.DataFrame({"a": ids, "b": first})[ids != first])
+        return pd.concat(out)
+
+    rows = texts.join(broadcast_if_small(placed.drop("size"), MOST_BROADCAST), "id")
+    return materialize(rows.groupBy(cell.alias("cell")).applyInPandas(compare, "a long, b long"))
+
+
+def _by_bucket(texts: DataFrame, classes: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
+    """``id, component`` of linked classes, from comparisons inside buckets only.
+
+    Every pair of a bucket is compared unless its texts are connected already
+    or too different in size. No group outgrows ``block_shingles`` by much,
+    however large its bucket is.
+    """
+    members = classes.select("id", F.col("n_shingles").alias("size"), F.explode("bands").alias("band"))
+    centres = members.groupBy("band").agg(F.min(F.struct("id", "size")).alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = materialize(members.join(centres, "band").where("id != centre.id"))
+
+    alike = F.lit(100) * F.least("size", "centre.size") >= F.lit(percent) * F.greatest("size", "centre.size")
+    pairs = materialize(members.where(alike).select("centre", "id", "size").distinct())
+    blocks = pairs.groupBy("centre").agg(F.ceil(F.sum("size") / F.lit(block_shingles)).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
+    spokes = pairs.join(blocks, "centre").select("id", F.col("centre.id").alias("place"), block, "size")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    hubs = blocks.select("centre.id", F.col("centre.id").alias("place"), each, "centre.size")
+    links = _confirmed(texts, spokes.unionByName(hubs), width, percent, block_shingles, star=True)
+
+    # Members of one component need no more comparisons with each other. The bucket's largest
+    # component is the core; the rest is compared with itself and with the core, two blocks at a time.
+    members = members.join(components(links), "id", "left").select("band", "id", "size", F.coalesce("component", "id").alias("component"))
+    parts = members.groupBy("band", "component").agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+    buckets = parts.groupBy("band").agg(
+        F.max(F.struct("size", "component")).alias("core"), F.sum("size").alias("total"), F.bit_xor("mark").alias("mark"), F.count("*").alias("n")
+    )
+    half = F.lit(block_shingles / 2)
+    rest, core = F.ceil((F.col("total") - F.col("core.size")) / half), F.ceil(F.col("core.size") / half)
+    # Buckets with the same members count once.
+    unsettled = buckets.where("n > 1").dropDuplicates(["mark", "total", "n"]).select("band", F.col("core.component").alias("core"), rest.alias("rest"), (rest + core).alias("blocks"))
+    left = members.join(materialize(unsettled), "band")
+    spread = F.xxhash64("id")
+    own = F.when(F.col("component") == F.col("core"), F.col("rest") + F.pmod(spread, F.col("blocks") - F.col("rest"))).otherwise(F.pmod(spread, "rest"))
+    left = left.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    left = left.where("own != other and least(own, other) < rest")
+    pair = F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")
+    left = left.select("id", F.col("band").alias("place"), pair.alias("block"), "size")
+    return components(links.unionByName(_confirmed(texts, left, width, percent, block_shingles)))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -190,65 +264,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
     keys = ["n_shingles", "key_a", "key_b"]
     classes = materialize(found.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")))
     families = materialize(_families(classes))
-    blocks = F.ceil(F.col("weight") / F.lit(block_shingles))
-    block = F.pmod(F.xxhash64("id"), blocks)
-    # A family's first text goes to each of its blocks.
-    placed = families.withColumn("blocks", blocks).withColumn(
-        "block", F.explode(F.when(F.col("id") == F.col("family"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(block)))
-    )
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    total = families.agg(F.sum("n_shingles")).first()[0] or 0
-    cell = F.pmod(F.xxhash64("family", "block"), F.lit(math.ceil(total / block_shingles) or 1))
-
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["family", "block", "id"], ignore_index=True)
-        out = []
-        for _, group in rows.groupby(["family", "block"], sort=False):
-            ids = group["id"].to_numpy()
-            label = ids[linked(_sets(group["text"], width), percent)]
-            root = label[ids == group["family"].iloc[0]]
-            out.append(group.drop(columns="text").assign(label=label, core=np.isin(label, root)))
-        return pd.concat(out)[["id", "family", "block", "blocks", "label", "core"]]
-
-    within = texts.join(broadcast_if_small(placed.select("id", "family", "block", "blocks"), MOST_BROADCAST), "id")
-    schema = "id long, family long, block long, blocks long, label long, core boolean"
-    labels = materialize(within.groupBy(cell.alias("cell")).applyInPandas(walk, schema))
-    lowest = labels.where("blocks = 1").select("id", F.col("label").alias("component"))
-    split = labels.where("blocks > 1")
-    if not split.isEmpty():
-        lowest = lowest.unionByName(_across_blocks(texts, split, width, percent))
+    whole = families.where(F.col("weight") <= block_shingles)
+    whole = whole.select("id", F.col("family").alias("place"), F.lit(0).cast("long").alias("block"), F.col("n_shingles").alias("size"))
+    lowest = _confirmed(texts, whole, width, percent, block_shingles).select(F.col("a").alias("id"), F.col("b").alias("component"))
+    large = families.where(F.col("weight") > block_shingles).select("id")
+    if not large.isEmpty():
+        large = classes.join(broadcast_if_small(large, MOST_BROADCAST), "id", "left_semi")
+        lowest = lowest.unionByName(_by_bucket(texts, large, width, percent, block_shingles))
     named = classes.select(*keys, "id").join(lowest, "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
     rows = found.select("doc_id", *keys).join(named, keys, "left")
     component = F.coalesce("component", "doc_id")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
-
-
-def _across_blocks(texts: DataFrame, split: DataFrame, width: int, percent: int) -> DataFrame:
-    """``id, component`` of families in several blocks.
-
-    Blocks join through the family's first text. Texts that don't reach it in
-    their own block are compared with all blocks, which finds any link left.
-    """
-    outside = split.where(~F.col("core")).select("id", "family", "blocks")
-    sent = outside.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    sent = sent.select("id", "family", "block", F.col("id").alias("label"), F.lit(True).alias("asks"))
-    there = split.join(outside.select("family").distinct(), "family", "left_semi")
-    there = there.select("id", "family", "block", "label", F.lit(False).alias("asks"))
-    rows = texts.join(broadcast_if_small(materialize(sent.unionByName(there)), MOST_BROADCAST), "id")
-
-    def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        sets, asks = _sets(rows["text"], width), rows["asks"].to_numpy()
-        size = np.array([len(x) for x in sets])
-        names, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        sets = np.split(codes, np.cumsum(size)[:-1])
-        held, mark = np.flatnonzero(~asks), np.zeros(len(names), bool)
-        codes, bounds = _end_to_end(sets, held)
-        ids, label, links = rows["id"].to_numpy(), rows["label"].to_numpy()[held], []
-        for i in np.flatnonzero(asks):
-            both = shared(codes, bounds, sets[i], mark)
-            near = 100 * both >= percent * (size[held] + size[i] - both)
-            links += [(ids[i], b) for b in np.unique(label[near])]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    links = split.select(F.col("id").alias("a"), F.col("label").alias("b"))
-    return components(links.unionByName(rows.groupBy("family", "block").applyInPandas(ask, "a long, b long")))

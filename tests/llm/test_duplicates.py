@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.llm import near_dedup
 from cohortlab.llm.components import components
 from cohortlab.llm.exact_dedup import exact_duplicates, without
 from cohortlab.llm.near_dedup import near_duplicates
@@ -65,6 +66,26 @@ def test_near_groups(corpus, texts, width, block):
         assert tuple(found[i]) == (i, size, component, i == component)
 
 
+def test_near_groups_of_a_chain_stay_small(spark, monkeypatch, tmp_path):
+    """Loosely similar texts in a row make one family, but no task compares all of it."""
+    read = near_dedup._sets
+
+    def noted(texts, width):
+        sets = read(texts, width)
+        with open(tmp_path / "sizes", "a") as out:
+            out.write(f"{sum(map(len, sets))}\n")
+        return sets
+
+    monkeypatch.setattr(near_dedup, "_sets", noted)
+    # Made-up texts: each shares 60% with the next; every tenth one has a close copy.
+    texts = {i: " ".join(f"w{k}" for k in range(15 * i, 15 * i + 60)) for i in range(200)}
+    texts |= {1000 + i: f"{texts[i]} new{i}" for i in range(0, 200, 10)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs, 1, block_shingles=1_000).collect()}
+    assert found == {i: i % 1000 for i in texts}
+    assert max(map(int, (tmp_path / "sizes").read_text().split())) < 2_000
+
+
 def without_repeats(texts: dict[int, str], length: int) -> dict[int, tuple]:
     seen, out = set(), {}
     for i in sorted(texts):
