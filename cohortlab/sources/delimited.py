@@ -60,19 +60,29 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.trim(value).try_cast(data_type)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may hold a line break, or lines end in a bare carriage return.
+
+    A field that goes on in the next line leaves an odd number of quotes in its first one.
+    """
+    line = F.col("value")
+    odd = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.where(odd | line.rlike(r"\r[^\r]")).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, key: str = "row_id") -> DataFrame:
     """Read a headed CSV onto ``schema`` by column name.
 
     Absent schema columns become typed nulls and are logged; the key, when
     absent, is assigned from the scan. Extra columns are dropped. Quoted fields
-    may hold line breaks, so each file is read by one task: split very large
-    logs into several files.
+    may hold line breaks; only then is each file read whole by one task.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", _spans_lines(spark, path))
         .csv(path)
     )
     present = set(raw.columns)

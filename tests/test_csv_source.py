@@ -72,3 +72,23 @@ def test_csv_folder_runs_the_study(spark):
     summary = {r["rat_present"]: r for r in exposure_summary(spark, out).collect()}
     assert summary[1]["n"] == 2 and summary[0]["n"] == 2
     assert math.isclose(summary[1]["mean_delay"], 5.0)
+
+
+def test_only_logs_with_line_breaks_are_read_whole(spark):
+    folder = tempfile.mkdtemp(prefix="csv-split-")
+    # Made-up logs: one plain, one with a quoted line break.
+    rows = "".join(f'{i},"pick, then leave"\n' for i in range(2000))
+    plain = _write(folder, "plain.csv", "month,habit\n" + rows)
+    broken = _write(folder, "broken.csv", "month,habit\n" + rows + '1,"pick\nthen ""leave"""\n')
+    keys = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        split, whole = (read_csv_table(spark, path, LANDINGS_SCHEMA) for path in (plain, broken))
+        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
+        assert split.where("habit = 'pick, then leave'").select("row_id").distinct().count() == 2000
+        assert whole.count() == 2001 and whole.where(F.col("habit") == 'pick\nthen "leave"').count() == 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
