@@ -10,11 +10,25 @@ from itertools import chain
 import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
-# Latin letters with at most one mark behind them: the vocabulary lowers their case and
-# encodes the mark apart, so "Word," has the ids of "word" and ",".
+# Latin letters with at most one mark behind them. Many vocabularies lower their case and
+# encode the mark apart, so "Word," has the ids of "word" and ",".
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)")
 
 
+def lowers_and_splits(tokenizer) -> bool:
+    """Whether ``tokenizer`` treats each plain word as its lower-case letters and a mark."""
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer:
+        return False
+    if any(PLAIN.fullmatch(token.content) for token in tokenizer.get_added_tokens_decoder().values()):
+        return False
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    words = [letter + "B" for letter in map(chr, range(256)) if PLAIN.fullmatch(letter)]
+    return all(pieces(word + mark) == pieces(word.lower()) + pieces(mark) for word in words for mark in ",.;:!?")
+
+
 class WordEncoder:
     """Encoder for vocabularies whose tokens never span white space.
 
@@ -31,6 +45,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         self.most_words = most_words
+        self.by_parts = lowers_and_splits(self.tokenizer)
         self._clear()
 
     def _clear(self) -> None:
@@ -51,8 +66,8 @@ class WordEncoder:
         return self.ids[np.repeat(self.starts[word] - before[:-1], count) + np.arange(before[-1])], before
 
     def _learn(self, new: list[str]) -> None:
-        """Encode new words; plain ones as their lower-case letters and a closing mark."""
-        plain = map(PLAIN.fullmatch, new)
+        """Encode new words; plain ones by their parts if the vocabulary does so too."""
+        plain = map(PLAIN.fullmatch, new) if self.by_parts else [None] * len(new)
         parts = [(m[1].lower(), m[2]) if m else (w, "") for w, m in zip(new, plain)]
         if fresh := list(set(chain.from_iterable(parts)).difference(self.known)):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tokenizers import Tokenizer, models, pre_tokenizers
+
 from cohortlab.llm.tokens import WordEncoder
 
 
@@ -20,3 +22,12 @@ def test_ids_equal_the_tokenizers_own():
             ids, bounds = encoder.encode(texts, 1)
             want = [x.ids + [1] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
             assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
+
+
+def test_vocabulary_that_keeps_case_and_marks(tmp_path):
+    own = Tokenizer(models.WordLevel({"?": 0, "Word": 1, "word": 2, "word,": 3, ",": 4}, unk_token="?"))
+    own.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    own.save(str(tmp_path / "own.json"))
+    encoder = WordEncoder(str(tmp_path / "own.json"))
+    assert encoder.encode(["Word word word, WORD"], 9)[0].tolist() == [1, 2, 3, 0, 9]
+    assert not encoder.by_parts and WordEncoder().by_parts
