@@ -63,26 +63,26 @@ class LanguageFilter:
     def shares(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The share of each text's n-grams in each language, less false positives."""
         one, two = self._slots(hashes, len(self.masks))
-        found = self.masks[one] & self.masks[two]
         count = np.maximum(np.diff(bounds), 1)
         out = np.zeros((len(bounds) - 1, len(self.languages)))
         for i, rate in enumerate(self.false_rate):
-            hits = np.concatenate([[0], np.cumsum((found[:, i // 64] >> np.uint64(i % 64) & np.uint64(1)).astype(np.int64))])
+            if i % 64 == 0:
+                # 64 languages at a time: masks of all of them for each n-gram could outgrow a task.
+                found = self.masks[one, i // 64] & self.masks[two, i // 64]
+            hits = np.concatenate([[0], np.cumsum((found >> np.uint64(i % 64) & np.uint64(1)).astype(np.int64))])
             out[:, i] = np.clip((np.diff(hits[bounds]) / count - rate) / (1 - rate), 0, 1)
         return out
 
 
-def fit_languages(
-    labelled: DataFrame, texts_per_language: int = 2_000, grams_per_language: int = 5_000, most_languages: int = 1_024
-) -> LanguageFilter:
-    """Learn the commonest n-grams of each language from ``text, lang`` rows.
+def fit_languages(labelled: DataFrame, texts_per_language: int = 2_000, grams_per_language: int = 5_000) -> LanguageFilter:
+    """Learn the commonest n-grams of every language from ``text, lang`` rows.
 
     About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of the text, and the ``most_languages`` labels with most rows. Rows
-    without text or label are left out.
+    hash of the text. Rows without text or label are left out. The filter takes
+    about 16 KB per language.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    sizes = rows.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = rows.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < texts_per_language)
 
@@ -96,8 +96,10 @@ def fit_languages(
 
     counted = chosen.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = counted.withColumn("place", place).where(F.col("place") <= grams_per_language).select("lang", "gram").toPandas()
-    return LanguageFilter.build({k: g["gram"].to_numpy(np.int64).view(np.uint64) for k, g in top.groupby("lang")})
+    top = counted.withColumn("place", place).where(F.col("place") <= grams_per_language)
+    learned = top.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
+    grams_of = zip(learned["lang"].to_pylist(), learned["grams"])
+    return LanguageFilter.build({lang: found.values.to_numpy().view(np.uint64) for lang, found in grams_of})
 
 
 def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
