@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,37 +44,61 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(n, _BASE, np.uint64), np.full(n, _INVERSE, np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+# Strings are hashed in pieces of PIECE bytes, and data is read STRIDE bytes at a time, so the
+# power tables take 1 MB however long a text is.
+PIECE, STRIDE = 256, 1 << 16
+_UP, _DOWN = (np.cumprod(np.append(np.uint64(1), np.full(STRIDE + PIECE, base, np.uint64))) for base in (_BASE, _INVERSE))
 
 
-_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+def _sums(data: np.ndarray) -> np.ndarray:
+    out = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * _UP[: len(data)], out=out[1:])
+    return out
 
 
 class Substrings:
-    """Hashes of any substrings of a byte array, from one cumulative sum.
+    """Hashes of any substrings of a byte array, from cumulative sums.
 
-    The sum holds each byte's random number times a power of an odd base,
-    modulo 2**64; a substring's hash is a difference of two sums, shifted
-    back by the inverse power.
+    A sum holds each byte's random number times a power of an odd base, modulo
+    2**64; a substring's hash is a difference of two sums, shifted back by the
+    inverse power. Such sums confuse some regular strings of 1,000 bytes and
+    more, so longer strings combine the scrambled hashes of their pieces.
     """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
-        up, self.down = _powers(size)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_LETTERS[data] * up[: len(data)], out=self.sums[1:])
+        self.data = data
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        """The hash of each ``data[start:end]``."""
+        count = np.maximum(1, -(-(ends - starts) // PIECE))
+        first = np.cumsum(count) - count
+        place = np.arange(count.sum()) - np.repeat(first, count)
+        low = np.repeat(starts, count) + place * PIECE
+        high = np.minimum(low + PIECE, np.repeat(ends, count))
+        # Long strings may overlap, so their pieces need not ascend.
+        order = np.argsort(low, kind="stable")
+        low, high, sorted_pieces = low[order], high[order], np.zeros(len(low), np.uint64)
+        for at in range(0, len(self.data), STRIDE):
+            i, j = np.searchsorted(low, [at, at + STRIDE])
+            if i < j:
+                sums = _sums(self.data[at : at + STRIDE + PIECE])
+                sorted_pieces[i:j] = (sums[high[i:j] - at] - sums[low[i:j] - at]) * _DOWN[low[i:j] - at]
+        pieces = np.empty_like(sorted_pieces)
+        pieces[order] = sorted_pieces
+        pieces = mixed(pieces + place.astype(np.uint64))
+        if len(pieces) > len(starts):
+            pieces = np.add.reduceat(pieces, first)
+        return mixed(pieces + (ends - starts).astype(np.uint64))
 
     def windows(self, length: int) -> np.ndarray:
-        """The hash of every substring of ``length`` bytes, by start."""
-        n = max(0, len(self.sums) - length)
-        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n])
+        """The hash of every substring of ``length`` bytes (at most ``PIECE``), by start."""
+        out = np.zeros(max(0, len(self.data) - length + 1), np.uint64)
+        for at in range(0, len(out), STRIDE):
+            sums = _sums(self.data[at : at + STRIDE + length - 1])
+            n = len(sums) - length
+            out[at : at + n] = mixed((sums[length:] - sums[:n]) * _DOWN[:n])
+        return out
 
 
 _SPACE = np.zeros(256, bool)

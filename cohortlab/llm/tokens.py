@@ -14,6 +14,9 @@ VOCABULARY = "word_bpe_49k.json"
 # encode the mark apart, so "Word," has the ids of "word" and ",".
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)")
 
+# What the cache takes for a word besides its letters and ids.
+WORD_BYTES = 200
+
 
 def lowers_and_splits(tokenizer) -> bool:
     """Whether ``tokenizer`` treats each plain word as its lower-case letters and a mark."""
@@ -33,27 +36,29 @@ class WordEncoder:
     """Encoder for vocabularies whose tokens never span white space.
 
     Texts are cut at spaces, tabs and line ends; a word's ids don't depend on
-    its neighbours, so they are looked up in a cache of at most ``most_words``
-    words, which is emptied when full. The ids equal those of the whole text.
+    its neighbours, so they are looked up in a cache of about ``most_bytes``,
+    which is emptied when full. The ids equal those of the whole text.
     ``path`` names the vocabulary file; by default it is the file
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names on each worker.
     """
 
-    def __init__(self, path: str | None = None, most_words: int = 1_500_000):
+    def __init__(self, path: str | None = None, most_bytes: int = 100 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-        self.most_words = most_words
+        self.most_bytes = most_bytes
         self.by_parts = lowers_and_splits(self.tokenizer)
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {"": 0}
+        self.size = 0
         self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
     def _add(self, new: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.size += WORD_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int64)])
         self.ids = np.concatenate([self.ids, ids])
 
@@ -79,7 +84,7 @@ class WordEncoder:
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id``,
         as little-endian unsigned 32-bit integers, and the bounds of each text."""
-        if len(self.known) > self.most_words:
+        if self.size > self.most_bytes:
             self._clear()
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         parts = list(chain.from_iterable(split))

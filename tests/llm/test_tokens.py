@@ -16,8 +16,8 @@ def test_ids_equal_the_tokenizers_own():
         "<|endoftext|> <|ENDOFTEXT|>",
         "word, " * 3000,
     ]
-    for most_words in (1_000_000, 3):
-        encoder = WordEncoder(most_words=most_words)
+    for most_bytes in (100 << 20, 500):
+        encoder = WordEncoder(most_bytes=most_bytes)
         for _ in range(2):
             ids, bounds = encoder.encode(texts, 1)
             want = [x.ids + [1] for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
