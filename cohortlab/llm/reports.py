@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm import language, mixing, packing, quality, secrets, sharding, warc
+from cohortlab.llm.clustering import cluster_vectors
 from cohortlab.llm.exact_dedup import exact_duplicates
 from cohortlab.llm.near_dedup import near_duplicates
 from cohortlab.llm.passages import remove_repeats
+from cohortlab.llm.resampling import resample
 from cohortlab.session import work_dir
 
 
@@ -103,3 +105,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     rules = quality.fit_rules(docs, _table(spark, folder, "labels"))
     return quality.apply_rules(docs.select("doc_id", "text"), rules).drop("text")
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw 5% of the documents so that they read like the benchmark texts."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids of each embedding, with the sums of squared distances."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
