@@ -1,12 +1,11 @@
 """Field tables kept as CSV files with a header line.
 
-Observers often keep their logs as CSV. ``read_csv_table`` reads such a
-file by header name, never by position, so reordered, extra or absent
-columns are handled: every field arrives as text, the common spreadsheet
-markers of a missing value become null, and each expected column is cast
-to its schema type with unreadable values as null. A file without the key
-column gets one from the scan (partition and position), which is stable
-for a given set of input files.
+Observers often keep their logs as CSV. ``load_csv`` reads such files by
+header name, never by position, so reordered, extra or absent columns are
+handled: every field arrives as text, the common spreadsheet markers of a
+missing value become null, and each expected column is cast to its schema type
+with unreadable values as null. Files are read in splits, also where free text
+holds line breaks.
 
 ``csv_to_study_folder`` converts the CSV files into the Parquet folder the
 reports read (``landings.parquet``, ``rat_watch.parquet`` and, when given,
@@ -16,12 +15,20 @@ keys, so every later report sees the same rows.
 
 from __future__ import annotations
 
+import csv
 import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.session import work_dir
 from cohortlab.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -36,6 +43,7 @@ MISSING_TOKENS = [
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+WHOLE = r"^([+-]?[0-9]+)(?:\.0*)?$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -49,9 +57,10 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return value
     if isinstance(data_type, _INTEGRAL):
+        # Digits are cast as they are: a double would change large ids.
+        digits = F.regexp_extract(F.trim(value), WHOLE, 1)
         number = F.when(F.trim(value).rlike(NUMBER), F.trim(value)).try_cast("double")
-        whole = F.when(number == F.floor(number), number)
-        return whole.try_cast(data_type)
+        return F.when(digits != "", digits.try_cast(data_type)).otherwise(F.when(number == F.floor(number), number).try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.coalesce(F.trim(value).try_cast("date"), F.try_to_date(F.trim(value), "d/M/yyyy"))
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
@@ -60,44 +69,167 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.trim(value).try_cast(data_type)
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field may hold a line break, or lines end in a bare carriage return.
+@dataclass(frozen=True)
+class Split:
+    """What to know of a file's stretch of lines before reading it: whether it begins
+    inside a quoted field, which header its file has, and its place in the file."""
 
-    A field that goes on in the next line leaves an odd number of quotes in its first one.
-    """
-    line = F.col("value")
-    odd = F.length(F.regexp_replace(line, '[^"]', "")) % 2 == 1
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return not lines.where(odd | line.rlike(r"\r[^\r]")).isEmpty()
+    inside: bool
+    header: int
+    number: int
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, key: str = "row_id") -> DataFrame:
-    """Read a headed CSV onto ``schema`` by column name.
-
-    Absent schema columns become typed nulls and are logged; the key, when
-    absent, is assigned from the scan. Extra columns are dropped. Quoted fields
-    may hold line breaks; only then is each file read whole by one task.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """``value, file, start``: every line with a key of its file and the offset of its split."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select("value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], pa.Array, np.ndarray]]:
+    """The lines of each split in a batch, and which of them hold an odd number of quotes."""
+    file, start = (batch.column(i).to_numpy() for i in (1, 2))
+    odd = pc.count_substring(batch.column(0), '"').to_numpy() & 1
+    cuts = np.flatnonzero((np.diff(file) != 0) | (np.diff(start) != 0)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, len(file)]):
+        if lo < hi:
+            yield (int(file[lo]), int(start[lo])), batch.column(0)[lo:hi], odd[lo:hi]
+
+
+def _find_splits(lines: DataFrame) -> tuple[list[str], dict[tuple[int, int], Split]]:
+    """The headers that occur and every split; tasks count the quotes and return one row per split."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        odd, first = {}, {}
+        for batch in batches:
+            for key, values, flags in _stretches(batch):
+                odd[key] = odd.get(key, 0) + int(flags.sum())
+                first.setdefault(key, values[0].as_py() if key[1] == 0 else None)
+        rows = [(*key, n % 2 == 1, first[key]) for key, n in odd.items()]
+        if rows:
+            yield pa.record_batch([pa.array(x) for x in zip(*rows)], schema=pa.schema(kinds))
+
+    kinds = [("file", pa.int64()), ("start", pa.int64()), ("odd", pa.bool_()), ("first", pa.string())]
+    found, out, headers = lines.mapInArrow(count, "file long, start long, odd boolean, first string").collect(), {}, {}
+    for file, start, odd, first in sorted(found, key=lambda r: r[:2]):
+        if start == 0:
+            if first.count('"') % 2:
+                raise ValueError(f"a header must not go on in a second line: {first}")
+            header = headers.setdefault(first.removeprefix("\ufeff").removesuffix("\r"), len(headers))
+            inside, number = False, 0
+        out[file, start] = Split(inside, header, number)
+        inside, number = inside != odd, number + 1
+    return list(headers), out
+
+
+def _records(lines: DataFrame, splits: dict[tuple[int, int], Split], broken: bool) -> DataFrame:
+    """``header, file, number, begins, record``: the records of all files, without headers.
+
+    A record goes on over a line break inside quotes. Records that lie in one
+    split are whole; ``broken`` asks for the pieces of the others instead.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", _spans_lines(spark, path))
-        .csv(path)
-    )
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present and f.name != key]
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(records: pa.Array | list[str], begins: bool) -> pa.RecordBatch:
+            n, split = len(records), splits[now]
+            same = [pa.repeat(pa.scalar(x, kind), n) for x, kind in ((split.header, pa.int32()), (now[0], pa.int64()), (split.number, pa.int64()), (begins, pa.bool_()))]
+            return pa.record_batch([*same, pa.array(records, pa.string())], ["header", "file", "number", "begins", "record"])
+
+        now, inside, begun, left = None, False, True, []
+        for batch in batches:
+            for key, values, odd in _stretches(batch):
+                if key != now:
+                    if left and broken:
+                        yield rows(["\n".join(left)], begun)
+                    now, inside, left = key, splits[key].inside, []
+                    begun = not inside
+                    if key[1] == 0:
+                        values, odd = values[1:], odd[1:]
+                if not inside and not odd.any():
+                    if not broken:
+                        yield rows(values, True)
+                    continue
+                texts, after = values.to_pylist(), (inside + np.cumsum(odd)) % 2 == 1
+                ends, whole = np.flatnonzero(~after) + 1, []
+                for lo, hi in zip([0, *ends], ends):
+                    record, left = "\n".join([*left, *texts[lo:hi]]), []
+                    if begun:
+                        whole.append(record)
+                    elif broken:
+                        yield rows([record], False)
+                    begun = True
+                if whole and not broken:
+                    yield rows(whole, True)
+                left += texts[ends[-1] if len(ends) else 0 :]
+                inside = bool(after[-1]) if len(after) else inside
+        if left and broken:
+            yield rows(["\n".join(left)], begun)
+
+    return lines.mapInArrow(assemble, "header int, file long, number long, begins boolean, record string")
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """Records put together from the pieces that lie in different splits."""
+    order = Window.partitionBy("file").orderBy("number", "begins")
+    placed = pieces.withColumn("which", F.sum(F.col("begins").cast("int")).over(order))
+    whole = placed.groupBy("header", "file", "which").agg(F.array_sort(F.collect_list(F.struct("number", "record"))).alias("parts"))
+    return whole.select("header", F.array_join("parts.record", "\n").alias("record"))
+
+
+def _named(records: DataFrame, header: str, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Records of files with this ``header`` as columns of ``schema``."""
+    names = next(csv.reader([header]))
+    places = {name.strip(): i for i, name in reversed(list(enumerate(names)))}
+    missing = [f.name for f in schema.fields if f.name not in places and f.name != key]
     if missing:
         log.warning("%s lacks expected columns: %s", path, ", ".join(missing))
-    cols = []
+    texts = ", ".join(f"c{i} string" for i in range(len(names)))
+    line = F.regexp_replace("record", "\r$", "")
+    rows = records.where(F.length(line) > 0).select(F.from_csv(line, texts, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}).alias("r"))
+    columns = []
     for f in schema.fields:
-        if f.name in present:
-            cols.append(_typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name))
+        if f.name in places:
+            column = _typed(F.col(f"r.c{places[f.name]}"), f.dataType)
         elif f.name == key and isinstance(f.dataType, _INTEGRAL):
-            cols.append(F.monotonically_increasing_id().cast(f.dataType).alias(f.name))
+            column = F.monotonically_increasing_id().cast(f.dataType)
         else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+            column = F.lit(None).cast(f.dataType)
+        columns.append(column.alias(f.name))
+    return rows.select(*columns)
+
+
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str, key: str = "row_id") -> DataFrame:
+    """Write headed CSV files as a typed Parquet table at ``out`` and return it.
+
+    Files are read in splits however large they are. A split can begin inside a
+    quoted field, so a first pass counts the quotes of each split; their sums
+    tell where records start. Pieces of records that cross splits are few and
+    are joined apart. Each file has a header of one line; files may differ in
+    the order of their columns.
+
+    Absent schema columns become typed nulls and are logged; the key, when
+    absent, is assigned. Extra columns and blank lines are dropped, of columns
+    with equal names the first counts, missing fields are null. Files with a
+    header alone give no rows. An existing ``out`` is never overwritten.
+    """
+    # Both passes must see the same splits, also when executors join in between.
+    reader = spark.newSession()
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.sql.shuffle.partitions"):
+        reader.conf.set(name, spark.conf.get(name))
+    reader.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    lines = _lines(reader, path)
+    headers, splits = _find_splits(lines)
+    records = _records(lines, splits, broken=False).select("header", "record")
+    if any(split.inside for split in splits.values()):
+        records = records.unionByName(_joined(_records(lines, splits, broken=True)))
+    tables = [_named(records.where(F.col("header") == i), header, path, schema, key) for i, header in enumerate(headers)]
+    whole = reduce(DataFrame.unionByName, tables) if tables else reader.createDataFrame([], schema)
+    whole.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(schema).parquet(out)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, key: str = "row_id") -> DataFrame:
+    """``load_csv`` into a fresh folder of the shared workspace."""
+    return load_csv(spark, path, schema, work_dir(spark, "csv"), key)
 
 
 def csv_to_study_folder(
@@ -118,7 +250,5 @@ def csv_to_study_folder(
         sources["nights"] = nights_csv
     for name, path in sources.items():
         key = "row_id" if name != "nights" else "night_date"
-        read_csv_table(spark, path, SCHEMAS[name], key=key).write.mode("errorifexists").parquet(
-            f"{out}/{name}.parquet"
-        )
+        load_csv(spark, path, SCHEMAS[name], f"{out}/{name}.parquet", key)
     return out

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
+import random
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cohortlab.plans.study import exposure_summary
@@ -74,21 +78,59 @@ def test_csv_folder_runs_the_study(spark):
     assert math.isclose(summary[1]["mean_delay"], 5.0)
 
 
-def test_only_logs_with_line_breaks_are_read_whole(spark):
-    folder = tempfile.mkdtemp(prefix="csv-split-")
-    # Made-up logs: one plain, one with a quoted line break.
-    rows = "".join(f'{i},"pick, then leave"\n' for i in range(2000))
-    plain = _write(folder, "plain.csv", "month,habit\n" + rows)
-    broken = _write(folder, "broken.csv", "month,habit\n" + rows + '1,"pick\nthen ""leave"""\n')
-    keys = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}
+def _small_splits(spark, size: str):
+    """Settings that cut files into many splits, and those before."""
+    keys = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "1"}
     before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    return before
+
+
+@pytest.mark.parametrize("size", ["200", "8k", "128m"])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_records_with_line_breaks_cross_splits(spark, size, end):
+    """Made-up logs with quotes, commas and line breaks, some longer than a split."""
+    rng = random.Random(size + end)
+    bits = ["pick", ",", '"', "\n", "\r\n", " ", "é", "leave", "\n\n", '""']
+    rows = []
+    for i in range(300):
+        habit = "".join(rng.choices(bits, k=rng.choice([0, 1, 3, 8, 200 if i % 50 == 0 else 2])))
+        rows.append((2**53 + i, habit, rng.choice(["1", "12", ""])))
+    folder = tempfile.mkdtemp(prefix="csv-split-")
+    for k, names in enumerate((["row_id", "habit", "month"], ["month", "row_id", "habit"])):
+        with open(os.path.join(folder, f"part{k}.csv"), "w", newline="") as out:
+            log = csv.writer(out, lineterminator=end)
+            log.writerow(names)
+            for row in rows[k::2]:
+                log.writerow([dict(zip(("row_id", "habit", "month"), row))[n] for n in names])
+    before = _small_splits(spark, size)
     try:
-        for k, v in keys.items():
+        found = read_csv_table(spark, folder, LANDINGS_SCHEMA).select("row_id", "habit", "month").collect()
+    finally:
+        for k, v in before.items():
             spark.conf.set(k, v)
-        split, whole = (read_csv_table(spark, path, LANDINGS_SCHEMA) for path in (plain, broken))
-        assert split.rdd.getNumPartitions() > 1 and whole.rdd.getNumPartitions() == 1
-        assert split.where("habit = 'pick, then leave'").select("row_id").distinct().count() == 2000
-        assert whole.count() == 2001 and whole.where(F.col("habit") == 'pick\nthen "leave"').count() == 1
+    assert sorted(map(tuple, found)) == [(i, h or None, int(m) if m else None) for i, h, m in rows]
+
+
+def test_large_logs_are_read_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-tasks-")
+    path = _write(folder, "log.csv", "month,habit\n" + '1,"pick\nthen ""leave"""\n' * 3000)
+    before = _small_splits(spark, "8k")
+    try:
+        found = read_csv_table(spark, path, LANDINGS_SCHEMA)
+        assert len(found.inputFiles()) > 4
+        assert found.where(F.col("habit") == 'pick\nthen "leave"').select("row_id").distinct().count() == 3000
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_numbers_missing_markers_and_empty_logs(spark):
+    folder = tempfile.mkdtemp(prefix="csv-odd-")
+    text = "row_id,month,risk,season,extra\n9007199254740993,7.0,12d,-nan,a\n\n5,1e1,1e-1, NaN,\n7,1.5,+.5,\"NA\"\n"
+    found = read_csv_table(spark, _write(folder, "a.csv", text), LANDINGS_SCHEMA)
+    assert sorted(map(tuple, found.select("row_id", "month", "risk", "season").collect())) == [
+        (5, 10, 0.1, " NaN"), (7, None, 0.5, None), (9007199254740993, 7, None, None)]
+    for name, text in (("b.csv", "row_id,month\n"), ("c.csv", "")):
+        assert read_csv_table(spark, _write(folder, name, text), LANDINGS_SCHEMA).count() == 0
