@@ -45,6 +45,11 @@ def epoch_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), ts)
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` that many microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch())
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, as a double."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
@@ -54,8 +59,7 @@ def time_floor(ts: Column, minutes: int = 30) -> Column:
     """Floor a ``TIMESTAMP_NTZ`` to a grid of ``minutes``; null stays null."""
     width = minutes * 60 * 1_000_000
     micros = epoch_micros(ts)
-    floored = micros - F.pmod(micros, F.lit(width))
-    return F.timestamp_add("MICROSECOND", floored, _epoch())
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(width)))
 
 
 def shift_minutes(ts: Column, minutes: int) -> Column:

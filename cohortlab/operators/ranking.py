@@ -129,13 +129,6 @@ def rank_table(
     return ranked.withColumn("midrank", F.col("_before") + (F.col("t") + F.lit(1)) / F.lit(2.0))
 
 
-def midranks(df: DataFrame, value: str, key: str = "row_id", by: Sequence[str] = ()) -> DataFrame:
-    """Each row's pooled rank of ``value`` with ties averaged (1-based)."""
-    ranks = rank_table(df, value, by).select(*by, value, "midrank")
-    ranks = broadcast_if_small(ranks, SINGLE_TASK_ROWS)
-    return df.where(F.col(value).isNotNull()).join(ranks, on=[*by, value], how="inner")
-
-
 def positions(
     df: DataFrame, order: Sequence[str], by: Sequence[str] = (), out: str = "position", size_hint: int | None = None
 ) -> DataFrame:

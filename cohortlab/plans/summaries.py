@@ -11,7 +11,8 @@ from cohortlab.functions.clean import NIGHT_BINS, as_double, binarize, interval_
 from cohortlab.functions.timeparse import parse_local_time
 from cohortlab.operators.describe import binned_counts, box_stats, correlation_matrix, mean_ci, value_counts
 from cohortlab.operators.quantiles import approx_quantiles, exact_quantiles, unpivot_columns
-from cohortlab.operators.ranking import bounded_sample, midranks
+from cohortlab.operators.ordered import midranks
+from cohortlab.operators.ranking import bounded_sample
 from cohortlab.plans.sqltext import sql_bin, sql_num, sql_season, sql_time, study_ctes
 from cohortlab.plans.study import load_capped
 from cohortlab.sources.readers import read_named

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import ranking
 from cohortlab.operators.quantiles import cap_columns, exact_quantiles, fences_by_column, tukey_fences
-from cohortlab.operators.ranking import bounded_sample, midranks, ordered_prefix, positions
+from cohortlab.operators.ordered import midranks
+from cohortlab.operators.ranking import bounded_sample, ordered_prefix, positions
 
 
 def _values(seed: int, n: int) -> list:
