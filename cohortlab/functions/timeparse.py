@@ -62,6 +62,11 @@ def time_floor(ts: Column, minutes: int = 30) -> Column:
     return from_epoch_micros(micros - F.pmod(micros, F.lit(width)))
 
 
+def evening_of(ts: Column) -> Column:
+    """The date on which the night of ``ts`` began: before noon it is the day before."""
+    return F.when(F.hour(ts) < 12, F.date_sub(F.to_date(ts), 1)).otherwise(F.to_date(ts))
+
+
 def shift_minutes(ts: Column, minutes: int) -> Column:
     """Add ``minutes`` (may be negative) to a timestamp."""
     return F.timestamp_add("MINUTE", F.lit(minutes), ts)

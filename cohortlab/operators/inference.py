@@ -12,8 +12,9 @@ many metrics or segments at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double
@@ -55,6 +56,22 @@ def mann_whitney(df: DataFrame, flag: str, value: str, by: Sequence[str] = (), m
     )
 
 
+def yates(n: dict[str, Column]) -> tuple[Column, Column]:
+    """Yates-corrected chi-square and least expected count of a 2x2 table.
+
+    ``n`` holds the four counts under the keys 00, 01, 10 and 11. With an empty
+    row or column both are null.
+    """
+    n = {cell: count.cast("double") for cell, count in n.items()}
+    total, terms, expected = sum(n.values(), F.lit(0.0)), [], []
+    for a in "01":
+        for b in "01":
+            e = F.try_divide((n[a + "0"] + n[a + "1"]) * (n["0" + b] + n["1" + b]), total)
+            expected.append(e)
+            terms.append(F.try_divide(F.pow(F.greatest(F.abs(n[a + b] - e) - 0.5, F.lit(0.0)), 2), e))
+    return reduce(Column.__add__, terms), F.least(*expected)
+
+
 def chi_square_2x2(df: DataFrame, flag: str, outcome: str, by: Sequence[str] = (), min_n: int = 2) -> DataFrame:
     """Yates-corrected chi-square of two 0/1 columns.
 
@@ -66,16 +83,10 @@ def chi_square_2x2(df: DataFrame, flag: str, outcome: str, by: Sequence[str] = (
     counts = df.groupBy(*by).agg(
         *[F.count_if((f == a) & (o == b)).alias(f"n{a}{b}") for a in (0, 1) for b in (0, 1)]
     )
-    n = {f"{a}{b}": F.col(f"n{a}{b}").cast("double") for a in (0, 1) for b in (0, 1)}
+    n = {f"{a}{b}": F.col(f"n{a}{b}") for a in (0, 1) for b in (0, 1)}
     rows = {a: n[f"{a}0"] + n[f"{a}1"] for a in ("0", "1")}
     cols = {b: n[f"0{b}"] + n[f"1{b}"] for b in ("0", "1")}
-    total = rows["0"] + rows["1"]
-    chi2 = None
-    for a in ("0", "1"):
-        for b in ("0", "1"):
-            e = rows[a] * cols[b] / total
-            term = F.pow(F.greatest(F.abs(n[a + b] - e) - F.lit(0.5), F.lit(0.0)), 2) / e
-            chi2 = term if chi2 is None else chi2 + term
+    chi2, _ = yates(n)
     eligible = (rows["0"] >= min_n) & (rows["1"] >= min_n) & (cols["0"] > 0) & (cols["1"] > 0)
     out = counts.where(eligible).withColumn("chi2", chi2).withColumn("dof", F.lit(1))
     out = reuse(out)

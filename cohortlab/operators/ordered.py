@@ -61,6 +61,17 @@ def in_order(
     return ranges.mapInArrow(work, schema)
 
 
+def running_min(df: DataFrame, order: Sequence[str], value: str, out: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """``df`` with the smallest ``value`` (a double, not null) up to each row in ``order``."""
+
+    def finish(rows: pa.Table, before: float) -> pa.Table:
+        return rows.append_column(out, pa.array(np.minimum(np.minimum.accumulate(rows[value].to_numpy()), before)))
+
+    carry = lambda least: np.minimum.accumulate([np.inf, *least[:-1]]).tolist()
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.DoubleType())])
+    return in_order(df, order, lambda rows: float(rows[value].to_numpy().min()), carry, finish, schema, rows_per_range)
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First position and length of each run of equal values; NaN equals NaN."""
     new = np.ones(len(values), bool)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlab.functions.clean import guarded_ratio, interval_flag
-from cohortlab.functions.timeparse import time_floor
+from cohortlab.functions.timeparse import evening_of, time_floor
 from cohortlab.operators.asof import nearest_bucket_join
 from cohortlab.operators.rollup import typed_watch, watch_rollup
 from cohortlab.plans.study import typed_landings
@@ -158,11 +158,6 @@ def landing_enrichment_stream(
     return [q1, q2]
 
 
-def night_of_landing(start: F.Column) -> F.Column:
-    """Calendar date of the evening a landing belongs to (before noon: the day before)."""
-    return F.when(F.hour(start) < 12, F.date_sub(F.to_date(start), 1)).otherwise(F.to_date(start))
-
-
 def exposure_counts_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
@@ -170,7 +165,7 @@ def exposure_counts_stream(
     raw = _source(spark, source, LANDINGS_SCHEMA, files_per_batch)
     t = typed_landings(raw)
     keyed = t.select(
-        night_of_landing(F.col("start_dt")).alias("night"),
+        evening_of(F.col("start_dt")).alias("night"),
         F.col("month_season").alias("season_label"),
         interval_flag(F.col("start_dt"), F.col("period_start_dt"), F.col("period_end_dt")).alias("rat_present"),
         "risk_bin",
