@@ -7,13 +7,14 @@ behaviour code holding a tenth of the rows) costs one partial row per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double
+from cohortlab.operators.moments import cross_products
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.operators.ranking import join_on_keys
 from cohortlab.session import broadcast_if_small, reuse
@@ -99,35 +100,24 @@ def binned_counts(df: DataFrame, group: str, bin_label: str, labels: Sequence[tu
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are non-null.
 
-    Each row emits one (pair, a, b) entry per unordered pair with both
-    values present, and one grouped aggregation takes the co-moments of
-    every pair: four aggregates per group instead of four per pair in one
-    very wide row, which keeps the generated code small, and partial
-    aggregation leaves one row per pair and task to shuffle. r is null with
-    fewer than two rows or a constant column, and r(a, a) is 1.
+    One pass adds up the cross products of all pairs, after one that takes rough
+    means off for precision. r is null with fewer than two rows or a constant
+    column, and r(a, a) is 1.
     """
     cols = [c for c in cols if c in df.columns]
     x = df.select(*[as_double(c).alias(c) for c in cols])
-    pairs = list(combinations_with_replacement(range(len(cols)), 2))
-    entries = F.array(
-        *[F.struct(F.lit(k).alias("_p"), F.col(cols[i]).alias("_a"), F.col(cols[j]).alias("_b")) for k, (i, j) in enumerate(pairs)]
-    )
-    long = x.select(F.inline(entries)).where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
-    a, b = F.col("_a"), F.col("_b")
-    moments = long.groupBy("_p").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxy(b, a).alias("sxy"),
-        F.regr_sxx(b, a).alias("sxx"),
-        F.regr_syy(b, a).alias("syy"),
-    )
-    grid = df.sparkSession.createDataFrame(
-        [(k, cols[i], cols[j], i == j) for k, (i, j) in enumerate(pairs)]
-        + [(k, cols[j], cols[i], False) for k, (i, j) in enumerate(pairs) if i != j],
-        "_p int, col_a string, col_b string, _diag boolean",
-    )
-    # One row per column pair: a fixed, small table.
-    joined = grid.join(F.broadcast(moments), on="_p", how="left")
-    n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
-    defined = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(defined, F.when(F.col("_diag"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    return joined.select("col_a", "col_b", n.alias("n"), r.alias("r"))
+    about = x.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    found = cross_products(x, cols, shift={None: [about[c] or 0.0 for c in cols]}).get(None)
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            n = int(found.n[i, j]) if found else 0
+            r = None
+            if n >= 2:
+                spread = [found.variance()[i, j], found.variance()[j, i]]
+                # A constant column keeps only rounding noise in its variance.
+                least = [1e-13 * (1.0 + (about[c] or 0.0) ** 2) for c in (a, b)]
+                if spread[0] > least[0] and spread[1] > least[1]:
+                    r = 1.0 if i == j else float(found.covariance()[i, j] / math.sqrt(spread[0] * spread[1]))
+            rows.append((a, b, n, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n long, r double")

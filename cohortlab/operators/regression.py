@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double, log1p_target
+from cohortlab.operators.moments import cross_products
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.operators.ranking import at_or_below_cut, sample_key, smallest_k_cut
 from cohortlab.session import reuse
@@ -214,29 +215,19 @@ class RegressionStudy:
         Values are shifted by their segment means before summing, so the
         covariances derived from the sums keep full precision.
         """
-        feats = self.all_features
-        seg = F.col("_seg")
-        shifted = {
-            c: F.col(c) - _seg_when(seg, {s: F.lit(sh[c]) for s, sh in self.shift.items()}, F.lit(0.0))
-            for c in feats + ["label"]
-        }
-        train = self.design.where(~F.col("is_test")).select("_seg", *[e.alias(c) for c, e in shifted.items()])
-        cols = feats + ["label"]
-        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s__{c}") for c in cols]
-        for i, a in enumerate(cols):
-            for b in cols[i:]:
-                aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"p__{a}__{b}"))
-        for r in train.groupBy("_seg").agg(*aggs).collect():
-            m = self.models.get(r["_seg"])
+        cols = self.all_features + ["label"]
+        shift = {s: [sh[c] for c in cols] for s, sh in self.shift.items()}
+        train = self.design.where(~F.col("is_test"))
+        for segment, found in cross_products(train, cols, "_seg", shift).items():
+            m = self.models.get(segment)
             if m is None:
                 continue
-            n = r["n"]
-            sh = self.shift[r["_seg"]]
-            mean = {c: (r[f"s__{c}"] or 0.0) / n for c in cols}
+            n, sh = int(found.n.max()), self.shift[segment]
+            covariance = found.covariance()
+            mean = {c: found.sums[i, i] / n for i, c in enumerate(cols)}
 
             def cov(a: str, b: str) -> float:
-                x, y = (a, b) if cols.index(a) <= cols.index(b) else (b, a)
-                return (r[f"p__{x}__{y}"] or 0.0) / n - mean[a] * mean[b]
+                return float(covariance[cols.index(a), cols.index(b)])
 
             m.n_train = n
             m.intercept = mean["label"] + sh["label"]

@@ -114,9 +114,9 @@ def top_coefficients_frame(coefs: DataFrame, k: int = 10) -> DataFrame:
 
 def top_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Ten largest coefficients of the overall and each seasonal model."""
-    overall = overall_model(spark, folder).coefficient_rows().select(F.lit("overall").alias("model"), "feature", "coefficient")
-    seasonal = seasonal_models(spark, folder).coefficient_rows().select(F.col("segment").alias("model"), "feature", "coefficient")
-    return top_coefficients_frame(overall.unionByName(seasonal))
+    study = load_capped(spark, folder)
+    models = [RegressionStudy(study, segment).fit().coefficient_rows() for segment in (None, "season_label")]
+    return top_coefficients_frame(models[0].unionByName(models[1]).withColumnRenamed("segment", "model"))
 
 
 def qq_frame(residuals: DataFrame, value: str = "residual", key: str = "row_id") -> DataFrame:
