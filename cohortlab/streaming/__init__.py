@@ -17,13 +17,14 @@ from cohortlab.streaming.jobs import (
     run,
     watch_rollup_stream,
 )
+from cohortlab.streaming.versions import latest
 
 
 def stream_watch_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The half-hour watch rollup maintained by a stream over the watch log."""
     base = work_dir(spark, "watch-stream")
     run(watch_rollup_stream(spark, table_path(folder, "rat_watch"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out/rollup")
+    return latest(spark, f"{base}/out/rollup")
 
 
 def stream_landing_enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,4 +43,4 @@ def stream_exposure_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts per night, season and exposure after the whole stream."""
     base = work_dir(spark, "counts-stream")
     run(exposure_counts_stream(spark, table_path(folder, "landings"), f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out/counts")
+    return latest(spark, f"{base}/out/counts")

@@ -3,7 +3,7 @@
 Every job reads its raw table as a file stream with the explicit schema,
 keeps its progress in a checkpoint folder, and can be stopped and restarted
 at any time: file sinks append each micro-batch exactly once, and the
-running aggregates are rewritten whole by an idempotent ``foreachBatch``.
+running aggregates are written whole, each batch as a new version.
 ``run`` drives a job with an available-now trigger (process everything
 present, then stop); a long-running deployment uses a processing-time
 trigger instead.
@@ -17,6 +17,8 @@ RocksDB state store provider for large deployments.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,13 +29,13 @@ from cohortlab.operators.asof import nearest_bucket_join
 from cohortlab.operators.rollup import typed_watch, watch_rollup
 from cohortlab.plans.study import typed_landings
 from cohortlab.sources.schemas import LANDINGS_SCHEMA, RAT_WATCH_SCHEMA
+from cohortlab.streaming.versions import publish
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _names_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file itself, not a folder of files."""
+    files = spark.read.format("text").load(path).inputFiles()
+    return len(files) == 1 and unquote(files[0]).rstrip("/").endswith("/" + path.rstrip("/").rpartition("/")[2])
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -41,19 +43,12 @@ def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if any(ch in path for ch in "*?[{") or _is_directory(spark, path):
+    if any(ch in path for ch in "*?[{") or not _names_file(spark, path):
         return reader.parquet(path)
     parent, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def run(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to finish, surfacing any failure."""
     for q in queries:
@@ -65,7 +60,7 @@ def run(queries: list[StreamingQuery]) -> None:
 def watch_rollup_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
-    """Maintain the half-hour rollup at ``out_dir/rollup`` and a quarantine.
+    """Maintain the half-hour rollup at ``out_dir/rollup`` (see ``versions``) and a quarantine.
 
     Lines are de-replayed by ``row_id`` across batches before aggregation,
     so a replay arriving in a later batch changes nothing; late lines still
@@ -83,7 +78,7 @@ def watch_rollup_stream(
     )
     q1 = (
         rollup.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(f"{out_dir}/rollup"))
+        .foreachBatch(publish(f"{out_dir}/rollup"))
         .option("checkpointLocation", f"{checkpoint}/rollup")
         .trigger(availableNow=True)
         .start()
@@ -161,7 +156,7 @@ def landing_enrichment_stream(
 def exposure_counts_stream(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
-    """Running landings, risk and reward counts per night, season and cohort."""
+    """Running landings, risk and reward counts per night, season and cohort, at ``out_dir/counts`` (see ``versions``)."""
     raw = _source(spark, source, LANDINGS_SCHEMA, files_per_batch)
     t = typed_landings(raw)
     keyed = t.select(
@@ -178,7 +173,7 @@ def exposure_counts_stream(
     )
     q = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite(f"{out_dir}/counts"))
+        .foreachBatch(publish(f"{out_dir}/counts"))
         .option("checkpointLocation", f"{checkpoint}/counts")
         .trigger(availableNow=True)
         .start()

@@ -12,6 +12,7 @@ from cohortlab.operators.rollup import watch_rollup
 from cohortlab.sources.readers import read_named
 from cohortlab.sources.schemas import LANDINGS_SCHEMA, RAT_WATCH_SCHEMA
 from cohortlab.streaming.jobs import exposure_counts_stream, landing_enrichment_stream, run, watch_rollup_stream
+from cohortlab.streaming.versions import latest, publish
 
 ROLLUP_COLS = ["bucket", "mean_intensity", "mean_food", "sum_rat_minutes", "sum_arrivals", "n_rows"]
 
@@ -37,7 +38,7 @@ def test_watch_rollup_stream_restarts(spark, sf0001):
     # A second copy of some lines, replayed later into the stream.
     raw.where(F.col("row_id") % 5 == 0).write.parquet(os.path.join(src, "replay"))
     run(watch_rollup_stream(spark, src + "/*", f"{base}/out", f"{base}/ck", files_per_batch=1))
-    got = spark.read.parquet(f"{base}/out/rollup")
+    got = latest(spark, f"{base}/out/rollup")
     want = watch_rollup(raw)
     assert _rows(got, ROLLUP_COLS) == _rows(want, ROLLUP_COLS)
 
@@ -50,7 +51,7 @@ def test_exposure_counts_stream_matches_batch(spark, sf0001):
     run(exposure_counts_stream(spark, src + "/*", f"{base}/out", f"{base}/ck"))
     raw.where(F.col("row_id") % 2 == 0).write.parquet(os.path.join(src, "b"))
     run(exposure_counts_stream(spark, src + "/*", f"{base}/out", f"{base}/ck"))
-    got = spark.read.parquet(f"{base}/out/counts")
+    got = latest(spark, f"{base}/out/counts")
     assert got.agg(F.sum("n")).first()[0] == raw.count()
     from cohortlab.functions.clean import binarize
 
@@ -74,7 +75,7 @@ def test_exposure_counts_per_night_around_noon(spark):
     src, base = tempfile.mkdtemp(prefix="noon-src-"), tempfile.mkdtemp(prefix="noon-out-")
     _made_up_landings(spark).write.parquet(os.path.join(src, "a"))
     run(exposure_counts_stream(spark, src + "/*", f"{base}/out", f"{base}/ck"))
-    got = {(str(r.night), r.rat_present): (r.n, r.n_risk, r.n_reward) for r in spark.read.parquet(f"{base}/out/counts").collect()}
+    got = {(str(r.night), r.rat_present): (r.n, r.n_risk, r.n_reward) for r in latest(spark, f"{base}/out/counts").collect()}
     assert got == {
         ("2017-12-30", 1): (1, 1, 1),
         ("2017-12-30", 0): (1, 0, 1),
@@ -97,3 +98,17 @@ def test_landing_enrichment_stream_restarts_with_quarantine(spark):
     assert (first.rat_present, first.efficiency, first.ctx_food, first.ctx_arrivals) == (1, 0.25, 2.0, 1)
     assert (first.bucket.hour, first.bucket.minute) == (23, 0)
     assert [r.row_id for r in spark.read.parquet(f"{base}/out/quarantine").collect()] == [4]
+
+
+def test_readers_always_find_a_complete_version(spark):
+    out = tempfile.mkdtemp(prefix="versions-") + "/table"
+    write = publish(out)
+    write(spark.range(3), 0)
+    reader = latest(spark, out)
+    # A batch that died while it was being written leaves a folder that nobody is pointed to.
+    os.makedirs(f"{out}/batch-1-lost")
+    write(spark.range(5), 1)
+    write(spark.range(6), 1)
+    assert latest(spark, out).count() == 6 and reader.count() == 3
+    write(spark.range(0), 2)
+    assert latest(spark, out).count() == 0
