@@ -77,14 +77,15 @@ class LanguageFilter:
 def fit_languages(labelled: DataFrame, texts_per_language: int = 2_000, grams_per_language: int = 5_000) -> LanguageFilter:
     """Learn the commonest n-grams of every language from ``text, lang`` rows.
 
-    About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of the text. Rows without text or label are left out. The filter takes
-    about 16 KB per language.
+    About ``texts_per_language`` distinct texts of each language are used, chosen
+    by a hash of the text; copies count once. Rows without text or label are left
+    out, and no rows give an empty filter. The filter takes about 16 KB per language.
     """
-    rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = rows.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = rows.join(F.broadcast(sizes), "lang").where(chance * F.col("count") < texts_per_language)
+    rows = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("key"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    chance = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    chosen = rows.join(F.broadcast(sizes), "lang").where(chance * F.col("texts") < texts_per_language)
+    chosen = chosen.groupBy("lang", "key").agg(F.any_value("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,7 @@ def identify_languages(docs: DataFrame, known: LanguageFilter) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row, from its whole text alone.
 
     ``lang_pred`` is ``und`` with score 0 where the text is null or has no
-    letter, or where nothing was learned. ``score`` is the winner's share among
+    letter, or where nothing was learned; an empty table gives an empty result. ``score`` is the winner's share among
     all languages' shares, from 0 to 1; ties go to the first name.
     """
 

@@ -31,8 +31,8 @@ from cohortlab.session import broadcast_if_small, materialize, work_dir
 
 # Text of repeated anchors that one task sorts at a time.
 SHARD_BYTES = 2_000_000
-# Keys or spans up to this count are sent to every task (about 100 MB); more are joined by a shuffle.
-MOST_BROADCAST = 3_000_000
+# Keys, or spans of documents, up to these counts are sent to every task (about 30 MB); more are joined by a shuffle.
+MOST_KEYS, MOST_SPANS = 2_000_000, 500_000
 RUN = ["content", "anchor", "doc_id", "first", "last"]
 RUN_SCHEMA = ", ".join(f"{c} long" for c in RUN)
 SPANS = "doc_id long, begin long, end long"
@@ -87,16 +87,19 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _later(runs: DataFrame, earliest: DataFrame, length: int) -> DataFrame:
     """``doc_id, begin, end`` of runs whose content starts earlier elsewhere."""
-    copied = earliest.where("n > 1").select("content", F.col("doc_id").alias("_doc"), F.col("first").alias("_first"))
-    later = runs.join(copied, "content").where("doc_id != _doc or first != _first")
+    copied = earliest.where("n > 1").select("content", "anchor", F.col("doc_id").alias("_doc"), F.col("first").alias("_first"))
+    later = runs.join(copied, ["content", "anchor"]).where("doc_id != _doc or first != _first")
     return later.select("doc_id", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
 
 def _earliest(runs: DataFrame) -> DataFrame:
-    """The earliest run of each content and how many there are, as a stored table."""
-    first = F.min(F.struct("doc_id", "first", "last", "anchor")).alias("at")
+    """The earliest run of each content and how many there are, as a stored table.
+
+    Two hashes name a content: its own and its anchor's.
+    """
+    first = F.min(F.struct("doc_id", "first", "last")).alias("at")
     folder = work_dir(runs.sparkSession, "earliest")
-    runs.groupBy("content").agg(first, F.count("*").alias("n")).select("content", "n", "at.*").write.parquet(folder)
+    runs.groupBy("content", "anchor").agg(first, F.count("*").alias("n")).select("content", "anchor", "n", "at.*").write.parquet(folder)
     return runs.sparkSession.read.parquet(folder)
 
 
@@ -106,7 +109,7 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
     several = earliest.groupBy("anchor").agg(F.count("*").alias("runs"), size.alias("size")).where("runs > 1")
     wanted = materialize(earliest.join(several, "anchor").select("anchor", "doc_id", "first", "last", "size"))
     total = wanted.agg(size).first()[0] or 0
-    few = wanted.count() <= MOST_BROADCAST
+    few = wanted.count() <= MOST_SPANS
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "size")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +194,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     runs = spark.read.parquet(stored)
     # Most anchors occur once in the corpus; their runs need no further look.
     repeated = materialize(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
-    runs = runs.join(broadcast_if_small(repeated, MOST_BROADCAST), "anchor", "left_semi")
+    runs = runs.join(broadcast_if_small(repeated, MOST_KEYS), "anchor", "left_semi")
     earliest = _earliest(runs)
     spans = _later(runs, earliest, length).unionByName(_agreeing(docs, earliest, length, shard_bytes))
     spans = materialize(_merged(spans))
-    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MOST_BROADCAST
+    few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MOST_SPANS
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
