@@ -7,7 +7,7 @@ output, so a lost executor never repeats more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.exact_dedup import MOST_BROADCAST, exact_duplicates, without
@@ -18,10 +18,20 @@ from cohortlab.llm.quality import apply_rules, fit_rules
 from cohortlab.session import broadcast_if_small, materialize, work_dir
 
 
+def _set_apart(docs: DataFrame, used: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with plain names for all columns but those ``used``, and the columns that restore it.
+
+    An operator's results can then be added without touching a column of the same name.
+    """
+    plain = [c if c in used else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return docs.toDF(*plain), [F.col(new).alias(c) for new, c in zip(plain, docs.columns)]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject, learned from the folder's labels."""
     rules = fit_rules(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    return apply_rules(docs, rules).where("kept").select(*docs.columns)
+    renamed, columns = _set_apart(docs, ["text"])
+    return apply_rules(renamed, rules).where("kept").select(*columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +46,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that each source reaches its share of the words."""
-    copies = materialize(mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").alias("_copies")))
-    taken = docs.join(broadcast_if_small(copies, MOST_BROADCAST), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    copies = materialize(mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
+    renamed, columns = _set_apart(docs, ["doc_id"])
+    taken = renamed.join(broadcast_if_small(copies, MOST_BROADCAST), "doc_id")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
