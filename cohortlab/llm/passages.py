@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import anchors
 from cohortlab.llm.arrays import Substrings, joined, row_slices
-from cohortlab.session import broadcast_if_small, materialize, work_dir
+from cohortlab.session import broadcast_if_small, materialize, reuse, work_dir
 
 # Text of repeated anchors that one task sorts at a time.
 SHARD_BYTES = 2_000_000
@@ -148,7 +148,8 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
                 yield pa.record_batch([pa.array(content.view(np.int64)), *rest, pa.array(at), pa.array(at)], RUN)
 
     parts = docs.join(F.broadcast(by_doc) if few else by_doc, "doc_id").select("doc_id", "text", "runs")
-    parts = parts.mapInArrow(cut, "anchor long, size long, doc_id long, first long, bytes binary")
+    # Stored, as two jobs read these bytes and the texts should move only once.
+    parts = reuse(parts.mapInArrow(cut, "anchor long, size long, doc_id long, first long, bytes binary"))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(total / shard_bytes) or 1))
     sorted_spans = parts.where(F.col("size") <= shard_bytes).groupBy(shard.alias("shard")).applyInPandas(compare, SPANS)
     if wanted.where(F.col("size") > shard_bytes).isEmpty():
