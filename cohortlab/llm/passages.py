@@ -31,7 +31,7 @@ from cohortlab.session import broadcast_if_small, materialize, reuse, work_dir
 
 # Text of repeated anchors that one task sorts at a time.
 SHARD_BYTES = 2_000_000
-# Keys, or spans of documents, up to these counts are sent to every task (about 30 MB); more are joined by a shuffle.
+# Keys, or spans to remove, up to these counts are sent to every task (about 30 MB); more are joined by a shuffle.
 MOST_KEYS, MOST_SPANS = 2_000_000, 500_000
 RUN = ["content", "anchor", "doc_id", "first", "last"]
 RUN_SCHEMA = ", ".join(f"{c} long" for c in RUN)
@@ -109,7 +109,6 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
     several = earliest.groupBy("anchor").agg(F.count("*").alias("runs"), size.alias("size")).where("runs > 1")
     wanted = materialize(earliest.join(several, "anchor").select("anchor", "doc_id", "first", "last", "size"))
     total = wanted.agg(size).first()[0] or 0
-    few = wanted.count() <= MOST_SPANS
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "size")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +146,7 @@ def _agreeing(docs: DataFrame, earliest: DataFrame, length: int, shard_bytes: in
                 rest = [pa.repeat(pa.scalar(x, pa.int64()), len(at)) for x in (anchor, doc)]
                 yield pa.record_batch([pa.array(content.view(np.int64)), *rest, pa.array(at), pa.array(at)], RUN)
 
-    parts = docs.join(F.broadcast(by_doc) if few else by_doc, "doc_id").select("doc_id", "text", "runs")
+    parts = docs.join(by_doc, "doc_id").select("doc_id", "text", "runs")
     # Stored, as two jobs read these bytes and the texts should move only once.
     parts = reuse(parts.mapInArrow(cut, "anchor long, size long, doc_id long, first long, bytes binary"))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(total / shard_bytes) or 1))
