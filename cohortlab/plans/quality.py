@@ -9,7 +9,7 @@ from cohortlab.functions.clean import month_to_season, normalize_season_label
 from cohortlab.functions.timeparse import DAY_FIRST_PATTERN, ISO_PATTERN, parse_local_time
 from cohortlab.operators.ranking import join_on_keys
 from cohortlab.plans.sqltext import DAY_FIRST_SQL_PATTERN, ISO_SQL_PATTERN, sql_season, sql_time
-from cohortlab.session import broadcast_if_small, reuse
+from cohortlab.session import broadcast_if_small, reuse, work_dir
 from cohortlab.sources.readers import read_named
 from cohortlab.sources.schemas import LANDINGS_EXPECTED
 
@@ -90,6 +90,37 @@ FROM (SELECT row_id, min(row_id) OVER (PARTITION BY {", ".join(LANDINGS_EXPECTED
 WHERE row_id <> first_row_id"""
 
 
+def remove_resubmissions(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write landings without copies to ``out_dir/landings`` and what was removed to ``out_dir/ledger``.
+
+    Of landings that are equal but for their id, the smallest id stays;
+    ``n_copies`` tells how many there were. The ledger names each removed row
+    and the one kept for it. Returns the written landings.
+    """
+    spark = raw.sparkSession
+    repeated_rows(raw).write.mode("errorifexists").parquet(f"{out_dir}/ledger")
+    ledger = spark.read.parquet(f"{out_dir}/ledger")
+    kept = ledger.groupBy(F.col("first_row_id").alias("row_id")).agg((F.count("*") + 1).alias("n_copies"))
+    # Copies have no count, so one join tells them from rows that stay and from rows never repeated.
+    marks = reuse(kept.unionByName(ledger.select("row_id", F.lit(0).cast("long").alias("n_copies"))))
+    marked = raw.join(broadcast_if_small(marks, MAX_REPEATED_HASHES), "row_id", "left")
+    marked = marked.withColumn("n_copies", F.coalesce("n_copies", F.lit(1).cast("long"))).where("n_copies > 0")
+    marked.select(*raw.columns, "n_copies").write.mode("errorifexists").parquet(f"{out_dir}/landings")
+    return spark.read.parquet(f"{out_dir}/landings")
+
+
+def drop_resubmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The landings without resubmitted copies, written with a ledger of the removed rows."""
+    return remove_resubmissions(read_named(spark, folder, "landings"), work_dir(spark, "resubmissions"))
+
+
+DROP_RESUBMISSIONS_SQL = f"""
+SELECT row_id, {", ".join(LANDINGS_EXPECTED)}, n_copies
+FROM (SELECT *, min(row_id) OVER w AS first_row_id, count(*) OVER w AS n_copies FROM landings
+      WINDOW w AS (PARTITION BY {", ".join(LANDINGS_EXPECTED)}))
+WHERE row_id = first_row_id"""
+
+
 def season_label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Observers' season labels against the month's season, with counts."""
     raw = read_named(spark, folder, "landings")

@@ -22,6 +22,8 @@ MODULES = [
     "cohortlab.plans.quality",
     "cohortlab.plans.calendar",
     "cohortlab.plans.study",
+    "cohortlab.plans.visits",
+    "cohortlab.plans.figures",
     "cohortlab.sources.ingest",
 ]
 
