@@ -65,10 +65,12 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``doc_id, rules``: the numbers of indexed rules that a text may match."""
     queries = {i: q for i, rule in enumerate(rules) if (q := trigrams.required(rule.pattern))}
+    if not queries:
+        return docs.select("doc_id", F.array().cast("array<int>").alias("rules")).limit(0)
     index = trigrams.postings(docs, trigrams.vocabulary(list(queries.values())))
-    held = index.groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
-    able = F.array(*[F.when(trigrams.matches(F.col("grams"), q), F.lit(i)) for i, q in queries.items()])
-    return held.select("doc_id", F.array_compact(able).alias("rules")).where(F.size("rules") > 0)
+    numbered = lambda i: lambda doc: F.struct(doc.alias("doc_id"), F.lit(i).alias("rule"))
+    able = [F.transform(trigrams.matches(F.col("lists"), q), numbered(i)) for i, q in queries.items()]
+    return index.select(F.inline(F.concat(*able))).groupBy("doc_id").agg(F.collect_set("rule").alias("rules"))
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -51,6 +51,7 @@ def write_shards(
         )
 
     schema = T.StructType([*docs.schema.fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
-    dealt = docs.withColumn("_bucket", bucket).groupBy("_bucket").applyInArrow(shuffle, schema)
+    # As many tasks as buckets: one task never holds many of them.
+    dealt = docs.withColumn("_bucket", bucket).repartition(buckets, "_bucket").groupBy("_bucket").applyInArrow(shuffle, schema)
     dealt.write.partitionBy("shard").parquet(out)
     return docs.sparkSession.read.schema(schema).parquet(out)

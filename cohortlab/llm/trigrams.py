@@ -4,10 +4,13 @@ From a regular expression follow trigrams that every match must contain.
 ``required`` derives them as clauses: a match satisfies every clause, and a
 clause is satisfied when all trigrams of one of its alternatives occur.
 Expressions with no such trigrams get no clause and need a full scan.
+``postings`` lists the texts of each trigram, and ``matches`` intersects and
+unites these lists as the clauses say.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from re import _parser
 
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 Clause = frozenset[frozenset[str]]
 MOST_STRINGS = 64
+BLOCK_DOCS = 10_000
 
 
 def _clause(strings: set[str]) -> list[Clause]:
@@ -71,15 +75,22 @@ def vocabulary(queries: list[list[Clause]]) -> list[str]:
     return sorted({gram for clauses in queries for clause in clauses for grams in clause for gram in grams})
 
 
-def postings(docs: DataFrame, grams: list[str]) -> DataFrame:
-    """The inverted index: a ``gram, doc_id`` row for each of ``grams`` in each text."""
-    lower = docs.select("doc_id", F.lower("text").alias("text"))
+def postings(docs: DataFrame, grams: list[str], block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """The inverted index: ``block, lists`` with the ids of all texts that hold each of ``grams``.
+
+    Documents are dealt into blocks of about ``block_docs``, so that no posting
+    list outgrows a row, however common its trigram is.
+    """
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(docs.count() / block_docs) or 1)).alias("block")
+    lower = docs.select("doc_id", block, F.lower("text").alias("text"))
     held = F.filter(F.array(*map(F.lit, grams)), lambda gram: F.contains(F.col("text"), gram))
-    return lower.select("doc_id", F.explode(held).alias("gram"))
+    lists = lower.select("block", "doc_id", F.explode(held).alias("gram")).groupBy("block", "gram").agg(F.collect_list("doc_id").alias("ids"))
+    return lists.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("gram", "ids"))).alias("lists"))
 
 
-def matches(grams: Column, clauses: list[Clause]) -> Column:
-    """Whether an array of trigrams satisfies all ``clauses``."""
-    one = lambda alternative: reduce(Column.__and__, [F.array_contains(grams, g) for g in sorted(alternative)])
-    any_of = lambda clause: reduce(Column.__or__, [one(x) for x in sorted(clause, key=sorted)])
-    return reduce(Column.__and__, map(any_of, clauses), F.lit(True))
+def matches(lists: Column, clauses: list[Clause]) -> Column:
+    """The ids in a block's posting ``lists`` that satisfy all ``clauses`` (at least one)."""
+    ids = lambda gram: F.coalesce(F.try_element_at(lists, F.lit(gram)), F.array().cast("array<long>"))
+    one = lambda alternative: reduce(F.array_intersect, map(ids, sorted(alternative)))
+    any_of = lambda clause: reduce(F.array_union, map(one, sorted(clause, key=sorted)))
+    return reduce(F.array_intersect, map(any_of, clauses))
