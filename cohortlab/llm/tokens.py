@@ -12,10 +12,13 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 # Latin letters with at most one mark behind them. Many vocabularies lower their case and
 # encode the mark apart, so "Word," has the ids of "word" and ",".
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)")
+MARKS = ",.;:!?"
+PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]?")
 
 # What the cache takes for a word besides its letters and ids.
 WORD_BYTES = 200
+# The part of a full cache that stays.
+KEPT = 0.3
 
 
 def lowers_and_splits(tokenizer) -> bool:
@@ -29,15 +32,16 @@ def lowers_and_splits(tokenizer) -> bool:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
 
     words = [letter + "B" for letter in map(chr, range(256)) if PLAIN.fullmatch(letter)]
-    return all(pieces(word + mark) == pieces(word.lower()) + pieces(mark) for word in words for mark in ",.;:!?")
+    return all(pieces(word + mark) == pieces(word.lower()) + pieces(mark) for word in words for mark in MARKS)
 
 
 class WordEncoder:
     """Encoder for vocabularies whose tokens never span white space.
 
     Texts are cut at spaces, tabs and line ends; a word's ids don't depend on
-    its neighbours, so they are looked up in a cache of about ``most_bytes``,
-    which is emptied when full. The ids equal those of the whole text.
+    its neighbours, so they are looked up in a cache of about ``most_bytes``.
+    When it is full, only the words used most stay. The ids equal those of the
+    whole text.
     ``path`` names the vocabulary file; by default it is the file
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names on each worker.
     """
@@ -49,43 +53,58 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         self.most_bytes = most_bytes
         self.by_parts = lowers_and_splits(self.tokenizer)
-        self._clear()
-
-    def _clear(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.size = 0
+        self.uses = np.zeros(1, np.int64)
+        self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
+
+    def _forget(self) -> None:
+        """Keep the most used part of the words; what they were used for counts half from now on."""
+        kept = np.argsort(-self.uses[1:], kind="stable")[: int(KEPT * len(self.known))] + 1
+        words, uses, (ids, before) = list(self.known), self.uses[kept] // 2, self._ids_of(kept)
+        self.known, self.size, self.uses = {"": 0}, 0, self.uses[:1]
         self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
+        self._add([words[i] for i in kept], np.diff(before), ids)
+        self.uses[1:] = uses
 
     def _add(self, new: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.size += WORD_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int64)])
         self.ids = np.concatenate([self.ids, ids])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
 
     def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of known ``parts`` end to end, and where each part begins."""
         word = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        self.uses += np.bincount(word, minlength=len(self.uses))
+        return self._ids_of(word)
+
+    def _ids_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count = self.starts[word + 1] - self.starts[word]
-        before = np.zeros(len(parts) + 1, np.int64)
+        before = np.zeros(len(word) + 1, np.int64)
         np.cumsum(count, out=before[1:])
         return self.ids[np.repeat(self.starts[word] - before[:-1], count) + np.arange(before[-1])], before
 
     def _learn(self, new: list[str]) -> None:
         """Encode new words; plain ones by their parts if the vocabulary does so too."""
-        plain = map(PLAIN.fullmatch, new) if self.by_parts else [None] * len(new)
-        parts = [(m[1].lower(), m[2]) if m else (w, "") for w, m in zip(new, plain)]
-        if fresh := list(set(chain.from_iterable(parts)).difference(self.known)):
+        plain = set(filter(PLAIN.fullmatch, new)) if self.by_parts else ()
+        marks = [w[-1] if w in plain and w[-1] in MARKS else "" for w in new]
+        stems = [w[: len(w) - len(m)].lower() if w in plain else w for w, m in zip(new, marks)]
+        if fresh := list(set(stems).union(marks).difference(self.known)):
             found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
             self._add(fresh, np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.uint32))
-        left = [(w, pair) for w, pair in zip(new, parts) if w not in self.known]
-        ids, before = self._look_up(list(chain.from_iterable(pair for _, pair in left)))
-        self._add([w for w, _ in left], np.diff(before[::2]), ids)
+        left = [i for i, w in enumerate(new) if w not in self.known]
+        parts = [""] * (2 * len(left))
+        parts[::2], parts[1::2] = [stems[i] for i in left], [marks[i] for i in left]
+        ids, before = self._look_up(parts)
+        self._add([new[i] for i in left], np.diff(before[::2]), ids)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id``,
         as little-endian unsigned 32-bit integers, and the bounds of each text."""
         if self.size > self.most_bytes:
-            self._clear()
+            self._forget()
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         parts = list(chain.from_iterable(split))
         if new := list(set(parts).difference(self.known)):

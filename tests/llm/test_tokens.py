@@ -31,3 +31,12 @@ def test_vocabulary_that_keeps_case_and_marks(tmp_path):
     encoder = WordEncoder(str(tmp_path / "own.json"))
     assert encoder.encode(["Word word word, WORD"], 9)[0].tolist() == [1, 2, 3, 0, 9]
     assert not encoder.by_parts and WordEncoder().by_parts
+
+
+def test_full_cache_keeps_the_words_used_most():
+    encoder = WordEncoder(most_bytes=100_000)
+    for i in range(20):
+        text = " ".join(f"often, x{i}y{j}z" for j in range(200))
+        ids, _ = encoder.encode([text], 1)
+        assert ids[:-1].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.known) < 1000 and "often," in encoder.known
