@@ -53,11 +53,37 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
         self.most_bytes = most_bytes
         self.by_parts = lowers_and_splits(self.tokenizer)
+        self.ends_word = self._word_ends()
         self.known: dict[str, int] = {"": 0}
         self.size = 0
         self.uses = np.zeros(1, np.int64)
         self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
+    def _word_ends(self) -> np.ndarray | None:
+        """Which ids end a word, if the vocabulary marks its word ends."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        vocabulary = self.tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        return ends
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _encode_line(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters: one text is quicker than many, and its ids tell where words end."""
+        if self.ends_word is not None and words:
+            _, ids = self._encode_each([" ".join(words)])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            unknown = self.tokenizer.token_to_id(self.tokenizer.model.unk_token or "")
+            if len(ends) == len(words) and unknown not in ids:
+                return np.diff(ends, prepend=0), ids
+        return self._encode_each(words)
+
     def _forget(self) -> None:
         """Keep the most used part of the words; what they were used for counts half from now on."""
         kept = np.argsort(-self.uses[1:], kind="stable")[: int(KEPT * len(self.known))] + 1
@@ -91,9 +117,10 @@ class WordEncoder:
         plain = set(filter(PLAIN.fullmatch, new)) if self.by_parts else ()
         marks = [w[-1] if w in plain and w[-1] in MARKS else "" for w in new]
         stems = [w[: len(w) - len(m)].lower() if w in plain else w for w, m in zip(new, marks)]
-        if fresh := list(set(stems).union(marks).difference(self.known)):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self._add(fresh, np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.uint32))
+        letters = {stem for w, stem in zip(new, stems) if w in plain}.difference(self.known)
+        others = set(stems).union(marks).difference(self.known, letters)
+        for fresh, encode in ((list(letters), self._encode_line), (list(others), self._encode_each)):
+            self._add(fresh, *encode(fresh))
         left = [i for i, w in enumerate(new) if w not in self.known]
         parts = [""] * (2 * len(left))
         parts[::2], parts[1::2] = [stems[i] for i in left], [marks[i] for i in left]
