@@ -102,6 +102,26 @@ def exact_quantiles(
     return result.select(*out_cols)
 
 
+def tallied_quantiles(tallies: DataFrame, value: str, weight: str, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """``exact_quantiles`` of values that are given once per group with their number of rows.
+
+    Columns: ``by..., prob, n, value``. A value shared by many rows is one row here.
+    """
+    by = list(by)
+    rows = tallies.select(*by, F.col(value).alias("_v"), F.col(weight).alias("_w"))
+    ranked = ordered_prefix(rows, ["_v"], "_w", by)
+    sizes = rows.groupBy(*by).agg(F.sum("_w").alias("n"))
+    wanted = sizes.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs]))).withColumn("_h", F.col("prob") * (F.col("n") - 1))
+    joined = join_on_keys(ranked, F.broadcast(wanted) if sizes.count() <= MAX_COLLECTED_GROUPS else wanted, by)
+    holds = lambda rank: (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_w"))
+    picked = joined.groupBy(*by, "prob", "n", "_h").agg(
+        F.max(F.when(holds(F.floor("_h")), F.col("_v"))).alias("_low"),
+        F.max(F.when(holds(F.ceil("_h")), F.col("_v"))).alias("_high"),
+    )
+    between = F.col("_low") + (F.col("_h") - F.floor("_h")) * (F.col("_high") - F.col("_low"))
+    return picked.select(*by, "prob", "n", between.alias("value"))
+
+
 def _pick_collected(band: DataFrame, probs: list[float], keys: list[str], expected: int) -> list[dict] | None:
     """Interpolated quantiles from a collected band table, or None on a miss.
 
