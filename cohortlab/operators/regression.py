@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double, log1p_target
-from cohortlab.operators.moments import cross_products
+from cohortlab.operators.moments import CrossProducts, cross_products
 from cohortlab.operators.quantiles import exact_quantiles
 from cohortlab.operators.ranking import at_or_below_cut, sample_key, smallest_k_cut
 from cohortlab.session import reuse
@@ -84,6 +84,39 @@ def _seg_when(seg: Column, values: dict[str, Column], default: Column | None = N
     return expr.otherwise(default) if default is not None else expr
 
 
+@dataclass(frozen=True)
+class Line:
+    """A fitted line: coefficients of z-scores, with the means and deviations they use."""
+
+    intercept: float
+    means: dict[str, float]
+    sds: dict[str, float]
+    coefficients: dict[str, float]
+
+
+def least_squares(found: CrossProducts, columns: list[str], kept: list[str], shift: dict[str, float]) -> Line:
+    """The minimum-norm fit of ``label`` on the ``kept`` columns.
+
+    ``found`` holds the cross products of ``columns``, which include ``label``,
+    each less its ``shift``.
+    """
+    n, covariance = int(found.n.max()), found.covariance()
+    mean = {c: found.sums[i, i] / n + shift[c] for i, c in enumerate(columns)}
+
+    def cov(a: str, b: str) -> float:
+        return float(covariance[columns.index(a), columns.index(b)])
+
+    if not kept:
+        return Line(mean["label"], {}, {}, {})
+    # A feature constant on these rows keeps only rounding noise in its
+    # variance; treat that as zero (its SD counts as 1).
+    var = {a: cov(a, a) for a in kept}
+    sds = {a: math.sqrt(v) if v > 1e-13 * (1.0 + mean[a] ** 2) else 1.0 for a, v in var.items()}
+    corr = np.array([[cov(a, b) / (sds[a] * sds[b]) for b in kept] for a in kept])
+    beta = np.linalg.pinv(corr, rcond=1e-10, hermitian=True) @ np.array([cov(a, "label") / sds[a] for a in kept])
+    return Line(mean["label"], {a: mean[a] for a in kept}, sds, {a: float(b) for a, b in zip(kept, beta)})
+
+
 class RegressionStudy:
     """Builds designs and fits one model per segment of a study table.
 
@@ -222,29 +255,13 @@ class RegressionStudy:
             m = self.models.get(segment)
             if m is None:
                 continue
-            n, sh = int(found.n.max()), self.shift[segment]
-            covariance = found.covariance()
-            mean = {c: found.sums[i, i] / n for i, c in enumerate(cols)}
-
-            def cov(a: str, b: str) -> float:
-                return float(covariance[cols.index(a), cols.index(b)])
-
-            m.n_train = n
-            m.intercept = mean["label"] + sh["label"]
+            m.n_train = int(found.n.max())
+            line = least_squares(found, cols, m.kept, self.shift[segment])
+            m.intercept = line.intercept
             if not m.kept:
                 m.means, m.sds, m.coefficients = {INTERCEPT_ONLY: 1.0}, {INTERCEPT_ONLY: 1.0}, {INTERCEPT_ONLY: 0.0}
                 continue
-            k = m.kept
-            m.means = {a: mean[a] + sh[a] for a in k}
-            # A feature constant on the training rows keeps only rounding
-            # noise in its variance; treat that as zero (its SD counts as 1).
-            var = {a: cov(a, a) for a in k}
-            var = {a: (v if v > 1e-13 * (1.0 + m.means[a] ** 2) else 0.0) for a, v in var.items()}
-            m.sds = {a: (math.sqrt(var[a]) if var[a] > 0 else 1.0) for a in k}
-            corr = np.array([[cov(a, b) / (m.sds[a] * m.sds[b]) for b in k] for a in k])
-            cy = np.array([cov(a, "label") / m.sds[a] for a in k])
-            beta = np.linalg.pinv(corr, rcond=1e-10, hermitian=True) @ cy
-            m.coefficients = {a: float(b) for a, b in zip(k, beta)}
+            m.means, m.sds, m.coefficients = line.means, line.sds, line.coefficients
         return self
 
     # -- outputs ------------------------------------------------------------
