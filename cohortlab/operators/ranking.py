@@ -164,6 +164,14 @@ CUT_WINDOW_ROWS = 200_000
 CUT_ACCURACY = 100_000
 
 
+def _even_band(k: int, n: int) -> tuple[int, int]:
+    """Where the ``k``-th smallest of ``n`` evenly spread random longs lies, give or take six deviations."""
+    p = (k - 0.5) / n
+    margin = 6 * math.sqrt(p * (1 - p) / n)
+    low, high = (int(min(max(x, 0.0), 1.0) * 2**64) - 2**63 for x in (p - margin, p + margin))
+    return low, min(high, 2**63 - 1)
+
+
 def smallest_k_cut(df: DataFrame, key: str, tiebreak: str, k: dict, by: str, sizes: dict) -> dict:
     """Per group, the ``(key, tiebreak)`` pair of its ``k``-th smallest row.
 
@@ -174,9 +182,11 @@ def smallest_k_cut(df: DataFrame, key: str, tiebreak: str, k: dict, by: str, siz
     them is a per-row comparison with no shuffle or join. Groups are few
     (their parameters travel as literals).
 
-    Each pass sketches the quantile of rank ``k`` inside the current window
-    of ``key`` values, then counts the rows below and inside a narrow band
-    around it; the band becomes the next window. Once a group's window
+    Keys are meant to be hashes, spread evenly over all longs, so the first
+    band is where an even spread puts rank ``k``; counting the rows below and
+    inside tells whether the rank is there. If not, each pass sketches the
+    quantile of rank ``k`` inside the current window of ``key`` values and
+    counts around it. The band becomes the next window. Once a group's window
     holds at most ``CUT_WINDOW_ROWS`` rows, one window function over those
     rows picks the pair. Should a sketch miss its band, that group's window
     is ranked by the distributed prefix sum instead, so the answer is always
@@ -199,19 +209,8 @@ def smallest_k_cut(df: DataFrame, key: str, tiebreak: str, k: dict, by: str, siz
             cond = cond | c
         return cond
 
-    margin = 4.0 / CUT_ACCURACY
-    ranked_exactly: list = []
-    while True:
-        wide = [s for s, st in state.items() if st[3] > CUT_WINDOW_ROWS and s not in ranked_exactly]
-        if not wide:
-            break
-        probs = []
-        for s in wide:
-            p = (state[s][2] - 0.5) / state[s][3]
-            probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
-        rows = df.where(in_window(wide))
-        edges = {r[by]: r["_e"] for r in rows.groupBy(by).agg(F.percentile_approx(h, probs, CUT_ACCURACY).alias("_e")).collect()}
-        band = {s: (int(edges[s][2 * i]), int(edges[s][2 * i + 1])) for i, s in enumerate(wide) if s in edges}
+    def narrow(rows: DataFrame, band: dict) -> list:
+        """Make each group's band its window if the wanted row is in it; return the groups where it isn't."""
         counts = rows.agg(
             *[F.count_if((g == F.lit(s)) & (h < F.lit(a))).alias(f"_below{i}") for i, (s, (a, b)) in enumerate(band.items())],
             *[
@@ -219,13 +218,33 @@ def smallest_k_cut(df: DataFrame, key: str, tiebreak: str, k: dict, by: str, siz
                 for i, (s, (a, b)) in enumerate(band.items())
             ],
         ).first()
+        missed = []
         for i, (s, (a, b)) in enumerate(band.items()):
             below, inside = counts[f"_below{i}"], counts[f"_band{i}"]
             need, rows_in = state[s][2], state[s][3]
             if below < need <= below + inside and inside < rows_in:
                 state[s] = [a - 1 if a > -(2**63) else None, b, need - below, inside]
             else:
-                ranked_exactly.append(s)
+                missed.append(s)
+        return missed
+
+    even = {s: _even_band(st[2], st[3]) for s, st in state.items() if st[3] > CUT_WINDOW_ROWS}
+    if even:
+        narrow(df.where(in_window(list(even))), even)
+    margin = 4.0 / CUT_ACCURACY
+    ranked_exactly: list = []
+    while True:
+        wide = [s for s, st in state.items() if st[3] > CUT_WINDOW_ROWS and s not in ranked_exactly]
+        if not wide:
+            break
+        probs = []
+        for s in wide:
+            p = (state[s][2] - 0.5) / state[s][3]
+            probs += [max(p - margin, 0.0), min(p + margin, 1.0)]
+        rows = df.where(in_window(wide))
+        edges = {r[by]: r["_e"] for r in rows.groupBy(by).agg(F.percentile_approx(h, probs, CUT_ACCURACY).alias("_e")).collect()}
+        band = {s: (int(edges[s][2 * i]), int(edges[s][2 * i + 1])) for i, s in enumerate(wide) if s in edges}
+        ranked_exactly += narrow(rows, band)
         ranked_exactly += [s for s in wide if s not in band]
     out = {}
     small = [s for s in state if s not in ranked_exactly]

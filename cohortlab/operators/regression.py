@@ -16,7 +16,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.clean import as_double, log1p_target
@@ -123,6 +123,9 @@ class RegressionStudy:
     ``study`` must hold ``row_id``, the candidate features, the target
     columns and ``season_label``. ``segment`` names a grouping column, or
     None for a single overall model (whose design includes season dummies).
+
+    The rows with a target are written once; the imputed and split design is
+    a projection of them.
     """
 
     def __init__(self, study: DataFrame, segment: str | None = None, seed: int = 42, min_rows: int = MIN_ROWS, targets=TARGETS):
@@ -132,40 +135,48 @@ class RegressionStudy:
         seg = F.col(segment).cast("string") if segment else F.lit("overall")
         base = study.select("*", seg.alias("_seg")).where(F.col("_seg").isNotNull())
         self.base = base
-        self.models = self._choose_targets(min_rows)
-        self.dummies = self._season_levels(segment is None)
+        counts = self._target_counts()
+        self.models = self._choose_targets(counts, min_rows)
+        self.dummies = self._season_levels(counts) if segment is None else []
         self._build_design()
 
     # -- design -----------------------------------------------------------
-    def _choose_targets(self, min_rows: int) -> dict[str, SegmentModel]:
-        counts = self.base.groupBy("_seg").agg(
+    def _target_counts(self) -> list[Row]:
+        """Rows with a value of each target, by segment and season."""
+        return self.base.groupBy("_seg", "season_label").agg(
             *[F.count(target_value(col, log)).alias(name) for name, col, log in self.targets]
         ).collect()
+
+    def _choose_targets(self, counts: list[Row], min_rows: int) -> dict[str, SegmentModel]:
         models = {}
-        for r in counts:
-            for name, col, log in self.targets:
-                n = r[name]
+        for seg in dict.fromkeys(r["_seg"] for r in counts):
+            for name, _, log in self.targets:
+                n = sum(r[name] for r in counts if r["_seg"] == seg)
                 if n >= min_rows:
-                    models[r["_seg"]] = SegmentModel(r["_seg"], name, log, n, holdout_size(n), list(CANDIDATES))
+                    models[seg] = SegmentModel(seg, name, log, n, holdout_size(n), list(CANDIDATES))
                     break
         return models
 
-    def _season_levels(self, with_dummies: bool) -> list[str]:
-        if not with_dummies:
-            return []
+    def _season_levels(self, counts: list[Row]) -> list[str]:
         # Only rows with a target count: a season without any would leave the rest collinear.
-        rows = self.base.where(self._label().isNotNull() & F.col("season_label").isNotNull())
-        levels = sorted(r[0] for r in rows.select("season_label").distinct().collect())
+        levels = sorted(
+            {
+                r["season_label"] for r in counts
+                if r["season_label"] is not None and r["_seg"] in self.models and r[self.models[r["_seg"]].target] > 0
+            }
+        )
         return levels[1:] if len(levels) >= 2 else []
 
     def _label(self) -> Column:
         """Each row's target value under its segment's model, or null."""
-        columns = {name: col for name, col, _ in self.targets}
-        values = {s: target_value(columns[m.target], m.log_target) for s, m in self.models.items()}
-        return _seg_when(F.col("_seg"), values, F.lit(None).cast("double"))
+        values = [F.lit(None).cast("double")]
+        for name, col, log in self.targets:
+            # Segments with the same target share one expression, so the generated code stays small.
+            if segments := [s for s, m in self.models.items() if m.target == name]:
+                values.append(F.when(F.col("_seg").isin(segments), target_value(col, log)))
+        return F.coalesce(*values)
 
     def _build_design(self) -> None:
-        seg = F.col("_seg")
         label = self._label()
         dummy_cols = [
             F.when(F.col("season_label") == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"season_{lv}")
@@ -177,7 +188,7 @@ class RegressionStudy:
         rows = self.base.select(
             "row_id", "_seg", label.alias("label"),
             *[as_double(c).alias(c) for c in CANDIDATES], *dummy_cols,
-        ).where(F.col("label").isNotNull() & seg.isin(*self.models.keys()) if self.models else F.lit(False))
+        ).where(F.col("label").isNotNull())
         self.raw_design = reuse(rows)
         self._impute_and_prune()
         self._split()
@@ -219,7 +230,7 @@ class RegressionStudy:
         seg = F.col("_seg")
         filled = []
         for c in self.all_features:
-            meds_c = {s: F.lit(m.medians.get(c)).cast("double") for s, m in self.models.items()}
+            meds_c = {s: F.lit(m.medians[c]) for s, m in self.models.items() if c in m.medians}
             filled.append(F.coalesce(F.col(c), _seg_when(seg, meds_c, F.lit(None).cast("double"))).alias(c))
         self.filled = self.raw_design.select("row_id", "_seg", "label", *filled, F.lit(0.0).alias(INTERCEPT_ONLY))
 
@@ -237,9 +248,7 @@ class RegressionStudy:
             sizes={s: m.n_rows for s, m in self.models.items()},
         )
         is_test = at_or_below_cut("_h", "row_id", "_seg", cuts)
-        self.design = reuse(
-            self.filled.withColumn("_h", sample_key(self.seed)).withColumn("is_test", is_test).drop("_h")
-        )
+        self.design = self.filled.withColumn("_h", sample_key(self.seed)).withColumn("is_test", is_test).drop("_h")
 
     # -- fit ----------------------------------------------------------------
     def fit(self) -> "RegressionStudy":

@@ -15,7 +15,7 @@ from cohortlab.operators.describe import correlation_matrix, mean_ci, value_coun
 from cohortlab.operators.regression import RegressionStudy
 from cohortlab.plans.comparisons import battery_frame
 from cohortlab.plans.models import top_coefficients_frame
-from cohortlab.plans.study import STUDY_COLUMNS, capped_from_enriched, capped_study, enrich_typed
+from cohortlab.plans.study import STUDY_COLUMNS, capped_from_enriched, enrich, enrich_typed
 from cohortlab.plans.summaries import CORRELATED, box_stats_frame, median_delay_frame, night_bin_frame
 from cohortlab.session import work_dir
 from cohortlab.sources.ingest import ingest_landings_to, ingest_rat_watch_to
@@ -87,7 +87,8 @@ def results_table(capped: DataFrame, fences: DataFrame, seed: int = 42) -> DataF
 
 def study_results_table(spark: SparkSession, folder: str) -> DataFrame:
     """The study's results table computed from the raw tables."""
-    capped, fences = capped_study(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch"))
+    enriched = enrich(read_named(spark, folder, "landings"), read_named(spark, folder, "rat_watch"))
+    capped, fences = capped_from_enriched(enriched.select(*STUDY_COLUMNS))
     return results_table(capped, fences)
 
 

@@ -144,3 +144,13 @@ def test_smallest_k_cut_matches_sorting(spark, monkeypatch, window_rows):
         assert cuts[g] == want
     chosen = df.where(at_or_below_cut("h", "row_id", "g", cuts)).groupBy("g").count().collect()
     assert {r["g"]: r["count"] for r in chosen} == k
+
+
+def test_cut_of_evenly_spread_keys_needs_no_sketch(spark, monkeypatch):
+    from cohortlab.operators import ranking
+
+    monkeypatch.setattr(ranking, "CUT_WINDOW_ROWS", 500)
+    monkeypatch.setattr(ranking.F, "percentile_approx", None)
+    df = spark.range(5000).select(F.lit("a").alias("g"), F.col("id").alias("row_id"), ranking.sample_key(42, "id").alias("h"))
+    rows = sorted((r.h, r.row_id) for r in df.collect())
+    assert ranking.smallest_k_cut(df, "h", "row_id", {"a": 1500}, "g", {"a": 5000}) == {"a": rows[1499]}

@@ -95,3 +95,13 @@ def test_fallback_target_and_dropped_features(spark):
     m = model.models["overall"]
     assert m.target == "efficiency" and not m.log_target
     assert "time_since_rat_left" not in m.kept and "risk_bin" not in m.kept
+
+
+def test_a_fit_writes_its_rows_once(spark, monkeypatch):
+    from cohortlab.operators import regression
+
+    written = []
+    store = regression.reuse
+    monkeypatch.setattr(regression, "reuse", lambda df: written.append(df.columns) or store(df))
+    RegressionStudy(_study(spark), "season_label").fit()
+    assert len(written) == 1
