@@ -8,17 +8,21 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cohortlab.llm.arrays import Substrings
 
 VOCABULARY = "word_bpe_49k.json"
 # Latin letters with at most one mark behind them. Many vocabularies lower their case and
 # encode the mark apart, so "Word," has the ids of "word" and ",".
 MARKS = ",.;:!?"
-PLAIN = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]?")
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+PLAIN = re.compile(f"{LETTERS}[{MARKS}]?")
 
-# What the cache takes for a word besides its letters and ids.
-WORD_BYTES = 200
+SPACES = bytes.maketrans(b"\t\n\r", b"   ")
 # The part of a full cache that stays.
-KEPT = 0.3
+KEPT = 0.5
 
 
 def lowers_and_splits(tokenizer) -> bool:
@@ -35,6 +39,90 @@ def lowers_and_splits(tokenizer) -> bool:
     return all(pieces(word + mark) == pieces(word.lower()) + pieces(mark) for word in words for mark in MARKS)
 
 
+def runs(values: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``which`` of ``values`` end to end, and their new bounds; run i ends where i + 1 begins."""
+    starts = bounds[which]
+    count = bounds[which + 1] - starts
+    after = np.zeros(len(which) + 1, np.int64)
+    np.cumsum(count, out=after[1:])
+    return values[np.repeat(starts - after[:-1], count) + np.arange(after[-1])], after
+
+
+def letters_of(words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of ``words`` end to end, and the bounds of each word."""
+    bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+class WordTable:
+    """Words with their ids in a few flat arrays, a fraction of a dictionary's size.
+
+    A word is looked up by its hash and then compared byte by byte, so words
+    with equal hashes are never mixed up: the later one just isn't found.
+    """
+
+    def __init__(self):
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.letters, self.letter_bounds = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self.ids, self.id_bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.uses)
+
+    def __contains__(self, word: str) -> bool:
+        return self.find(pa.array([word], pa.large_string()))[0] >= 0
+
+    @property
+    def nbytes(self) -> int:
+        """Memory of all arrays, twice, as they are copied when they grow."""
+        return 2 * sum(x.nbytes for x in vars(self).values())
+
+    def find(self, words: pa.LargeStringArray) -> np.ndarray:
+        """The place of each word, -1 for unknown ones."""
+        place = np.full(len(words), -1)
+        if not len(self) or not len(words):
+            return place
+        letters, bounds = letters_of(words)
+        hashes = Substrings(letters).hashes(bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        at = np.minimum(np.searchsorted(self.hashes, hashes[order]), len(self) - 1)
+        place[order] = np.where(self.hashes[at] == hashes[order], self.places[at], -1)
+        place[np.diff(self.letter_bounds)[place] != np.diff(bounds)] = -1
+        found = np.flatnonzero(place >= 0)
+        ours, ends = runs(self.letters, self.letter_bounds, place[found])
+        differs = np.flatnonzero(ours != runs(letters, bounds, found)[0])
+        place[found[np.searchsorted(ends, differs, side="right") - 1]] = -1
+        return place
+
+    def add(self, words: pa.LargeStringArray, counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Store new words with ``counts`` ids each; returns their places."""
+        letters, bounds = letters_of(words)
+        hashes, places = Substrings(letters).hashes(bounds[:-1], bounds[1:]), np.arange(len(self), len(self) + len(words))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order], side="right")
+        self.hashes, self.places = np.insert(self.hashes, at, hashes[order]), np.insert(self.places, at, places[order])
+        self.letter_bounds = np.append(self.letter_bounds, self.letter_bounds[-1] + bounds[1:])
+        self.id_bounds = np.append(self.id_bounds, self.id_bounds[-1] + np.cumsum(counts, dtype=np.int64))
+        self.letters, self.ids = np.append(self.letters, letters), np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+        return places
+
+    def ids_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words at ``places`` end to end, and the bounds of each word."""
+        return runs(self.ids, self.id_bounds, places)
+
+    def most_used(self, part: float) -> WordTable:
+        """The most used ``part`` of the words; what they were used for counts half from now on."""
+        kept = np.argsort(-self.uses, kind="stable")[: int(part * len(self))]
+        letters, bounds = runs(self.letters, self.letter_bounds, kept)
+        ids, ends = self.ids_of(kept)
+        table = WordTable()
+        table.add(pa.LargeStringArray.from_buffers(len(kept), pa.py_buffer(bounds), pa.py_buffer(letters)), np.diff(ends), ids)
+        table.uses = self.uses[kept] // 2
+        return table
+
+
 class WordEncoder:
     """Encoder for vocabularies whose tokens never span white space.
 
@@ -46,7 +134,7 @@ class WordEncoder:
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names on each worker.
     """
 
-    def __init__(self, path: str | None = None, most_bytes: int = 100 << 20):
+    def __init__(self, path: str | None = None, most_bytes: int = 64 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -54,10 +142,7 @@ class WordEncoder:
         self.most_bytes = most_bytes
         self.by_parts = lowers_and_splits(self.tokenizer)
         self.ends_word = self._word_ends()
-        self.known: dict[str, int] = {"": 0}
-        self.size = 0
-        self.uses = np.zeros(1, np.int64)
-        self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
+        self.known = WordTable()
 
     def _word_ends(self) -> np.ndarray | None:
         """Which ids end a word, if the vocabulary marks its word ends."""
@@ -84,60 +169,54 @@ class WordEncoder:
                 return np.diff(ends, prepend=0), ids
         return self._encode_each(words)
 
-    def _forget(self) -> None:
-        """Keep the most used part of the words; what they were used for counts half from now on."""
-        kept = np.argsort(-self.uses[1:], kind="stable")[: int(KEPT * len(self.known))] + 1
-        words, uses, (ids, before) = list(self.known), self.uses[kept] // 2, self._ids_of(kept)
-        self.known, self.size, self.uses = {"": 0}, 0, self.uses[:1]
-        self.starts, self.ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
-        self._add([words[i] for i in kept], np.diff(before), ids)
-        self.uses[1:] = uses
-
-    def _add(self, new: list[str], counts: np.ndarray, ids: np.ndarray) -> None:
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.size += WORD_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, ids])
-        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
-
-    def _look_up(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of known ``parts`` end to end, and where each part begins."""
-        word = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
-        self.uses += np.bincount(word, minlength=len(self.uses))
-        return self._ids_of(word)
-
-    def _ids_of(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count = self.starts[word + 1] - self.starts[word]
-        before = np.zeros(len(word) + 1, np.int64)
-        np.cumsum(count, out=before[1:])
-        return self.ids[np.repeat(self.starts[word] - before[:-1], count) + np.arange(before[-1])], before
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new words; plain ones by their parts if the vocabulary does so too."""
-        plain = set(filter(PLAIN.fullmatch, new)) if self.by_parts else ()
-        marks = [w[-1] if w in plain and w[-1] in MARKS else "" for w in new]
-        stems = [w[: len(w) - len(m)].lower() if w in plain else w for w, m in zip(new, marks)]
-        letters = {stem for w, stem in zip(new, stems) if w in plain}.difference(self.known)
-        others = set(stems).union(marks).difference(self.known, letters)
-        for fresh, encode in ((list(letters), self._encode_line), (list(others), self._encode_each)):
-            self._add(fresh, *encode(fresh))
-        left = [i for i, w in enumerate(new) if w not in self.known]
-        parts = [""] * (2 * len(left))
-        parts[::2], parts[1::2] = [stems[i] for i in left], [marks[i] for i in left]
-        ids, before = self._look_up(parts)
-        self._add([new[i] for i in left], np.diff(before[::2]), ids)
+    def _encode_new(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Encode words and store them; returns their places."""
+        plain = pc.match_substring_regex(words, f"^{LETTERS}$") if self.by_parts else pa.array([False] * len(words), pa.bool_())
+        places = np.zeros(len(words), np.int64)
+        for chosen, encode in ((plain, self._encode_line), (pc.invert(plain), self._encode_each)):
+            fresh = words.filter(chosen)
+            places[chosen.to_numpy(zero_copy_only=False)] = self.known.add(fresh, *encode(fresh.to_pylist()))
+        return places
+
+    def _places(self, words: pa.LargeStringArray, learn) -> np.ndarray:
+        """Where the table has each word, after ``learn`` has stored the unknown ones."""
+        places = self.known.find(words)
+        unknown = places < 0
+        if unknown.any():
+            places[unknown] = learn(words.filter(pa.array(unknown)))
+        return places
+
+    def _learn(self, new: pa.LargeStringArray) -> np.ndarray:
+        """Store new words; plain ones by their parts if the vocabulary does so too."""
+        if not self.by_parts:
+            return self._encode_new(new)
+        plain = pc.match_substring_regex(new, f"^{PLAIN.pattern}$")
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(new, characters=MARKS)), new)
+        last = pc.utf8_slice_codeunits(new, -1)
+        marked = pc.and_(plain, pc.is_in(last, pa.array(list(MARKS), pa.large_string())))
+        marks = pc.if_else(marked, last, pa.scalar("", pa.large_string()))
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        places = self._places(parts.dictionary, self._encode_new)[parts.indices.to_numpy()].reshape(2, -1)
+        whole = pc.not_equal(new, stems)
+        mask = whole.to_numpy(zero_copy_only=False)
+        ids, bounds = self.known.ids_of(places.T[mask].ravel())
+        places[0, mask] = self.known.add(new.filter(whole), np.diff(bounds[::2]), ids)
+        return places[0]
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text followed by ``end_id``,
         as little-endian unsigned 32-bit integers, and the bounds of each text."""
-        if self.size > self.most_bytes:
-            self._forget()
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        parts = list(chain.from_iterable(split))
-        if new := list(set(parts).difference(self.known)):
-            self._learn(new)
-        ids, before = self._look_up(parts)
-        ends = before[np.cumsum([len(x) for x in split])]
+        if self.known.nbytes > self.most_bytes:
+            self.known = self.known.most_used(KEPT)
+        rows = [t.encode() for t in texts]
+        data = b" ".join([*rows, b""]).translate(SPACES)
+        cuts = np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" ")) + 1)
+        # Each word keeps the space behind it, so the words are slices of the text as it is.
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        places = self._places(pc.ascii_rtrim(words.dictionary, characters=" "), self._learn)[words.indices.to_numpy()]
+        self.known.uses += np.bincount(places, minlength=len(self.known))
+        ids, before = self.known.ids_of(places)
+        ends = before[np.searchsorted(cuts, np.cumsum([len(r) + 1 for r in rows]))]
         bounds = np.append(0, ends + np.arange(1, len(texts) + 1))
         return np.insert(ids, ends, end_id).astype("<u4"), bounds
 

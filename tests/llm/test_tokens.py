@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from cohortlab.llm.arrays import Substrings
 from cohortlab.llm.tokens import WordEncoder
 
 
@@ -40,3 +42,18 @@ def test_full_cache_keeps_the_words_used_most():
         ids, _ = encoder.encode([text], 1)
         assert ids[:-1].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert len(encoder.known) < 1000 and "often," in encoder.known
+
+
+def test_a_megabyte_holds_6000_words():
+    encoder = WordEncoder(most_bytes=1 << 20)
+    encoder.encode([" ".join(f"x{i}y" for i in range(6000))], 1)
+    encoder.encode(["x1y"], 1)
+    assert len(encoder.known) >= 6000
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(Substrings, "hashes", lambda self, starts, ends: np.zeros(len(starts), np.uint64))
+    encoder = WordEncoder()
+    for text in ("some words, Some more", "more words. other words, some", ""):
+        ids, _ = encoder.encode([text, text], 1)
+        assert ids.tolist() == 2 * (encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1])
