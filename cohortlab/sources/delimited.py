load_study_csv: test each field and line end once

Symptom: loading CSV files spent most of its CPU time on text patterns.
Evidence: over 3.4 million records, stripping line ends took 34 CPU seconds as the pattern ran twice per record, and typing the fields 41, as missing markers and number patterns were tried again in every branch; parsing the CSV took 20.
Fix: the line-end pattern runs only on records with a carriage return and not for the blank-line filter; numeric fields are no longer compared with missing markers, which no number pattern matches. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 1167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 13.08 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 8058 -> 5769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 112.38 -> 79.68 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1549 -> 1054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.53 -> 13.13 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -43,7 +43,8 @@ MISSING_TOKENS = [
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-WHOLE = r"^([+-]?[0-9]+)(?:\.0*)?$"
+# No missing marker looks like a number, so these patterns rule the markers out too.
+WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -53,19 +54,21 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     Whole numbers written with a decimal point (``7.0``) are accepted for
     integer columns, as spreadsheet exports often write them.
     """
+    trimmed = F.trim(text)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        # A cast alone would take a type suffix, as in 12d, for part of the number.
+        return F.when(trimmed.rlike(NUMBER), trimmed.try_cast(data_type))
+    if isinstance(data_type, _INTEGRAL):
+        # Digits are cast as they are: a double would change large ids.
+        number = trimmed.try_cast("double")
+        return F.when(trimmed.rlike(WHOLE), F.substring_index(trimmed, ".", 1).try_cast(data_type)).when(
+            trimmed.rlike(NUMBER) & (number == F.floor(number)), number.try_cast(data_type)
+        )
     value = F.when(~text.isin(*MISSING_TOKENS), text)
     if isinstance(data_type, T.StringType):
         return value
-    if isinstance(data_type, _INTEGRAL):
-        # Digits are cast as they are: a double would change large ids.
-        digits = F.regexp_extract(F.trim(value), WHOLE, 1)
-        number = F.when(F.trim(value).rlike(NUMBER), F.trim(value)).try_cast("double")
-        return F.when(digits != "", digits.try_cast(data_type)).otherwise(F.when(number == F.floor(number), number).try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.coalesce(F.trim(value).try_cast("date"), F.try_to_date(F.trim(value), "d/M/yyyy"))
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        # A cast alone would take a type suffix, as in 12d, for part of the number.
-        value = F.when(F.trim(value).rlike(NUMBER), value)
     return F.trim(value).try_cast(data_type)
 
 
@@ -183,8 +186,9 @@ def _named(records: DataFrame, header: str, path: str, schema: T.StructType, key
     if missing:
         log.warning("%s lacks expected columns: %s", path, ", ".join(missing))
     texts = ", ".join(f"c{i} string" for i in range(len(names)))
-    line = F.regexp_replace("record", "\r$", "")
-    rows = records.where(F.length(line) > 0).select(F.from_csv(line, texts, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}).alias("r"))
+    record = F.col("record")
+    line = F.when(record.contains("\r"), F.regexp_replace(record, "\r$", "")).otherwise(record)
+    rows = records.where(~record.isin("", "\r", "\r\r")).select(F.from_csv(line, texts, {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1"}).alias("r"))
     columns = []
     for f in schema.fields:
         if f.name in places:

@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortlab.plans.study import exposure_summary
@@ -134,3 +135,18 @@ def test_numbers_missing_markers_and_empty_logs(spark):
         (5, 10, 0.1, " NaN"), (7, None, 0.5, None), (9007199254740993, 7, None, None)]
     for name, text in (("b.csv", "row_id,month\n"), ("c.csv", "")):
         assert read_csv_table(spark, _write(folder, name, text), LANDINGS_SCHEMA).count() == 0
+
+
+def test_line_ends_and_numbers_are_told_without_repeated_patterns(spark, monkeypatch):
+    """Made-up log lines with odd line ends, blank lines and numbers at the edge of their type."""
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: plans.append(self._df._jdf.queryExecution().optimizedPlan().toString()) or write(self, *a, **k))
+    folder = tempfile.mkdtemp(prefix="csv-ends-")
+    path = os.path.join(folder, "a.csv")
+    with open(path, "w", newline="") as out:
+        out.write("row_id,month,risk,habit\r\n9223372036854775807.0, 7. ,1e400,a\r\r\n\r\n\r\r\n\n9223372036854775808,2147483648,.5,\"b\r\nc\"\n-5,-0,\t1,d\r\n")
+    found = read_csv_table(spark, path, LANDINGS_SCHEMA).select("row_id", "month", "risk", "habit").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[3]) == [
+        (2**63 - 1, 7, math.inf, "a"), (None, None, 0.5, "b\r\nc"), (-5, 0, None, "d")]
+    assert len(plans) == 1 and plans[0].count("regexp_replace") == 1 and "regexp_extract" not in plans[0]
