load_study_csv: finish records that cross splits in the same pass

Symptom: files with line breaks in free text were read three times.
Evidence: after the quotes were counted and the records of each split read, every split was read again only to find the pieces of records that cross splits, which a window and a grouping then joined.
Fix: the counting pass also returns the few lines that end a record begun in the split before, up to 4096 bytes a split, and the reading pass adds them. Only where such an end is longer are the pieces still read again and joined. A last record whose quote is never closed is now always kept; before, it was lost from files whose records crossed no split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1652 -> 1167 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 13.08 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 34 -> 0 MB; at 6 GB of input CPU 8058 -> 5769 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 112.38 -> 79.68 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 34 -> 0 MB; with hot keys, at 1 GB of input CPU 1549 -> 1054 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.53 -> 13.13 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 34 -> 0 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 import csv
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -72,14 +72,20 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return F.trim(value).try_cast(data_type)
 
 
+# The most bytes that the first pass returns per split of a record begun before it.
+SHORT = 4096
+
+
 @dataclass(frozen=True)
 class Split:
     """What to know of a file's stretch of lines before reading it: whether it begins
-    inside a quoted field, which header its file has, and its place in the file."""
+    inside a quoted field, which header its file has, its place in the file, and the
+    text in the next split that ends its last record (none if that record ends here)."""
 
     inside: bool
     header: int
     number: int
+    rest: tuple[str, ...] = ()
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,37 +104,59 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], pa.Arra
             yield (int(file[lo]), int(start[lo])), batch.column(0)[lo:hi], odd[lo:hi]
 
 
-def _find_splits(lines: DataFrame) -> tuple[list[str], dict[tuple[int, int], Split]]:
-    """The headers that occur and every split; tasks count the quotes and return one row per split."""
+def _opening(values: pa.Array, odd: np.ndarray) -> str | None:
+    """The lines up to the first with an odd number of quotes, if there is one and they are short.
+
+    In a split that begins inside a quoted field, they end the record begun before.
+    """
+    lines = values[: int(odd.argmax()) + 1]
+    if odd.any() and pc.sum(pc.binary_length(lines)).as_py() <= SHORT:
+        return "\n".join(lines.to_pylist())
+    return None
+
+
+def _find_splits(lines: DataFrame) -> tuple[list[str], dict[tuple[int, int], Split], bool]:
+    """The headers that occur, every split, and whether a record goes on far into a later split.
+
+    Tasks count the quotes and return one row per split.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd, first = {}, {}
         for batch in batches:
             for key, values, flags in _stretches(batch):
+                if key not in odd:
+                    first[key] = values[0].as_py() if key[1] == 0 else _opening(values, flags)
                 odd[key] = odd.get(key, 0) + int(flags.sum())
-                first.setdefault(key, values[0].as_py() if key[1] == 0 else None)
         rows = [(*key, n % 2 == 1, first[key]) for key, n in odd.items()]
         if rows:
             yield pa.record_batch([pa.array(x) for x in zip(*rows)], schema=pa.schema(kinds))
 
     kinds = [("file", pa.int64()), ("start", pa.int64()), ("odd", pa.bool_()), ("first", pa.string())]
     found, out, headers = lines.mapInArrow(count, "file long, start long, odd boolean, first string").collect(), {}, {}
+    far = False
     for file, start, odd, first in sorted(found, key=lambda r: r[:2]):
         if start == 0:
             if first.count('"') % 2:
                 raise ValueError(f"a header must not go on in a second line: {first}")
             header = headers.setdefault(first.removeprefix("\ufeff").removesuffix("\r"), len(headers))
             inside, number = False, 0
-        out[file, start] = Split(inside, header, number)
+        elif inside and first is None:
+            far = True
+        elif inside:
+            out[last] = replace(out[last], rest=(first,))
+        last = file, start
+        out[last] = Split(inside, header, number)
         inside, number = inside != odd, number + 1
-    return list(headers), out
+    return list(headers), out, far
 
 
-def _records(lines: DataFrame, splits: dict[tuple[int, int], Split], broken: bool) -> DataFrame:
+def _records(lines: DataFrame, splits: dict[tuple[int, int], Split], broken: bool = False, finish: bool = False) -> DataFrame:
     """``header, file, number, begins, record``: the records of all files, without headers.
 
     A record goes on over a line break inside quotes. Records that lie in one
-    split are whole; ``broken`` asks for the pieces of the others instead.
+    split are whole. With ``finish``, so are the others, by the rest known of
+    each; ``broken`` asks for the pieces of the others alone.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,12 +165,15 @@ def _records(lines: DataFrame, splits: dict[tuple[int, int], Split], broken: boo
             same = [pa.repeat(pa.scalar(x, kind), n) for x, kind in ((split.header, pa.int32()), (now[0], pa.int64()), (split.number, pa.int64()), (begins, pa.bool_()))]
             return pa.record_batch([*same, pa.array(records, pa.string())], ["header", "file", "number", "begins", "record"])
 
+        def unfinished() -> Iterator[pa.RecordBatch]:
+            if left and (broken or finish):
+                yield rows(["\n".join([*left, *(splits[now].rest if finish else ())])], begun)
+
         now, inside, begun, left = None, False, True, []
         for batch in batches:
             for key, values, odd in _stretches(batch):
                 if key != now:
-                    if left and broken:
-                        yield rows(["\n".join(left)], begun)
+                    yield from unfinished()
                     now, inside, left = key, splits[key].inside, []
                     begun = not inside
                     if key[1] == 0:
@@ -164,8 +195,7 @@ def _records(lines: DataFrame, splits: dict[tuple[int, int], Split], broken: boo
                     yield rows(whole, True)
                 left += texts[ends[-1] if len(ends) else 0 :]
                 inside = bool(after[-1]) if len(after) else inside
-        if left and broken:
-            yield rows(["\n".join(left)], begun)
+        yield from unfinished()
 
     return lines.mapInArrow(assemble, "header int, file long, number long, begins boolean, record string")
 
@@ -206,9 +236,11 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str, key
 
     Files are read in splits however large they are. A split can begin inside a
     quoted field, so a first pass counts the quotes of each split; their sums
-    tell where records start. Pieces of records that cross splits are few and
-    are joined apart. Each file has a header of one line; files may differ in
-    the order of their columns.
+    tell where records start. It also returns the ends of records that cross
+    splits, so a second pass reads every record whole. Only if such an end is
+    long are the pieces read once more and joined apart. Each file has a header
+    of one line; files may differ in the order of their columns. A last record
+    whose quote is never closed goes on to the end of its file.
 
     Absent schema columns become typed nulls and are logged; the key, when
     absent, is assigned. Extra columns and blank lines are dropped, of columns
@@ -221,9 +253,9 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str, key
         reader.conf.set(name, spark.conf.get(name))
     reader.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
     lines = _lines(reader, path)
-    headers, splits = _find_splits(lines)
-    records = _records(lines, splits, broken=False).select("header", "record")
-    if any(split.inside for split in splits.values()):
+    headers, splits, far = _find_splits(lines)
+    records = _records(lines, splits, finish=not far).select("header", "record")
+    if far:
         records = records.unionByName(_joined(_records(lines, splits, broken=True)))
     tables = [_named(records.where(F.col("header") == i), header, path, schema, key) for i, header in enumerate(headers)]
     whole = reduce(DataFrame.unionByName, tables) if tables else reader.createDataFrame([], schema)

@@ -137,11 +137,21 @@ def test_numbers_missing_markers_and_empty_logs(spark):
         assert read_csv_table(spark, _write(folder, name, text), LANDINGS_SCHEMA).count() == 0
 
 
-def test_line_ends_and_numbers_are_told_without_repeated_patterns(spark, monkeypatch):
+@pytest.fixture
+def plans(monkeypatch):
+    """The optimized plans of the tables written as Parquet."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noted(self, *args, **kwargs):
+        found.append(self._df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return found
+
+
+def test_line_ends_and_numbers_are_told_without_repeated_patterns(spark, plans):
     """Made-up log lines with odd line ends, blank lines and numbers at the edge of their type."""
-    plans = []
-    write = DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: plans.append(self._df._jdf.queryExecution().optimizedPlan().toString()) or write(self, *a, **k))
     folder = tempfile.mkdtemp(prefix="csv-ends-")
     path = os.path.join(folder, "a.csv")
     with open(path, "w", newline="") as out:
@@ -150,3 +160,19 @@ def test_line_ends_and_numbers_are_told_without_repeated_patterns(spark, monkeyp
     assert sorted(map(tuple, found), key=lambda r: r[3]) == [
         (2**63 - 1, 7, math.inf, "a"), (None, None, 0.5, "b\r\nc"), (-5, 0, None, "d")]
     assert len(plans) == 1 and plans[0].count("regexp_replace") == 1 and "regexp_extract" not in plans[0]
+
+
+@pytest.mark.parametrize("note, scans", [("then leave", 1), ("long " * 2000, 2)])
+def test_records_that_cross_splits_are_finished_in_the_same_pass(spark, plans, note, scans):
+    """Made-up notes with line breaks; the quote of the last one is never closed."""
+    habits = [f"pick {i}\n{note}\n" for i in range(600)]
+    text = "month,habit\n" + "".join(f'1,"{h}"\n' for h in habits) + '1,"open\nend'
+    path = _write(tempfile.mkdtemp(prefix="csv-cross-"), "log.csv", text)
+    before = _small_splits(spark, "3001")
+    try:
+        found = read_csv_table(spark, path, LANDINGS_SCHEMA).select("habit").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r[0] for r in found) == sorted([*habits, "open\nend"])
+    assert [plan.count("Relation [value") for plan in plans] == [scans]
